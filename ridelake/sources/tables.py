@@ -7,6 +7,8 @@ columns added later such as ``congestion_fee``, reads as null.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.session import use_utc
@@ -47,8 +49,16 @@ SCHEMAS = {
                 "l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz",
 }
 
-TRIP_COLUMNS = [c.strip().split(" ")[0] for c in SCHEMAS["trips"].split(",")]
-PING_COLUMNS = [c.strip().split(" ")[0] for c in SCHEMAS["pings"].split(",")]
+
+
+def column_names(name: str) -> list[str]:
+    """Column names of a declared table, in schema order."""
+    fields = re.split(r",\s*(?![^()]*\))", SCHEMAS[name])
+    return [f.strip().split(" ")[0] for f in fields]
+
+
+TRIP_COLUMNS = column_names("trips")
+PING_COLUMNS = column_names("pings")
 
 
 def table_path(base: str, name: str) -> str:
