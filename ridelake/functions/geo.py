@@ -22,7 +22,9 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dlat = p2 - p1
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2.0 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # Clamp rounding overshoot; unlike least(), this keeps a null input null.
+    clamped = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(clamped))
 
 
 def geohash(lat: Column, lon: Column, precision: int = 7) -> Column:
@@ -54,12 +56,11 @@ def geohash(lat: Column, lon: Column, precision: int = 7) -> Column:
         )
 
     bits = F.aggregate(F.sequence(F.lit(0), F.lit(n_bits - 1)), start, step)["bits"]
-    chars = F.transform(
-        F.sequence(F.lit(0), F.lit(precision - 1)),
-        lambda k: F.substring(F.lit(GEOHASH_ALPHABET),
-                              (F.shiftright(bits, (F.lit(precision - 1) - k) * 5)
-                               .bitwiseAND(31) + 1).cast("int"), 1))
-    return F.when(lat.isNotNull() & lon.isNotNull(), F.array_join(chars, ""))
+    chars = [F.substr(F.lit(GEOHASH_ALPHABET),
+                      (F.shiftright(bits, 5 * (precision - 1 - k)).bitwiseAND(31) + 1)
+                      .cast("int"), F.lit(1))
+             for k in range(precision)]
+    return F.when(lat.isNotNull() & lon.isNotNull(), F.concat(*chars))
 
 
 def unit_vector_cell(lat: Column, lon: Column, cell_km: float,
