@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.session import scratch_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from ridelake.session import checkpointed as _cut
 
 
 def star_edges(memberships: DataFrame, node: str, key: str) -> DataFrame:

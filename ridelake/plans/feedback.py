@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.text import nfc, words
+from ridelake.session import checkpointed
 from ridelake.sources.tables import Tables
 
 # Contact-detail patterns (Java regular expressions).
@@ -103,8 +104,8 @@ def near_duplicate_pairs(feedback: DataFrame, threshold: float = 0.7,
     by minimum.  Candidates from shared band buckets are then checked with
     the exact Jaccard of their shingle sets.
     """
-    sets = shingle_sets(feedback)
-    groups = sets.groupBy("shingles").agg(F.min("feedback_id").alias("set_id"))
+    sets = checkpointed(shingle_sets(feedback))
+    groups = checkpointed(sets.groupBy("shingles").agg(F.min("feedback_id").alias("set_id")))
     members = sets.join(groups, "shingles").select("feedback_id", "set_id")
     n_hash = bands * rows
     params = _hash_params(n_hash)
@@ -120,6 +121,7 @@ def near_duplicate_pairs(feedback: DataFrame, threshold: float = 0.7,
                           for b in range(bands)])
     buckets = sig.select("set_id", F.explode(band_keys).alias("bk")).select(
         "set_id", "bk.band", "bk.key")
+    buckets = checkpointed(buckets)
     cand = (buckets.alias("x").join(buckets.alias("y"), ["band", "key"])
             .filter(F.col("x.set_id") < F.col("y.set_id"))
             .select(F.col("x.set_id").alias("sa"), F.col("y.set_id").alias("sb"))

@@ -17,7 +17,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -87,3 +87,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the checkpoint directory and cut its lineage.
+
+    Used where a result feeds several branches of a plan (so it is computed
+    once) and inside iterative jobs (so plans do not grow per round).  The
+    checkpoint is reliable: it survives the loss of the executor that
+    computed it.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
