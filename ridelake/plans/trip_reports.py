@@ -536,3 +536,55 @@ a AS (
   FROM r GROUP BY 1)
 SELECT a.*, a.n_rows - d.n_distinct AS n_redelivered FROM a JOIN d USING (publish_date)
 """
+
+
+def tariff_intervals(tariffs: DataFrame) -> DataFrame:
+    """Each tariff with the time it stops applying (the zone's next tariff; null if none)."""
+    nxt = F.lead("effective_from").over(Window.partitionBy("zone_id").orderBy("effective_from"))
+    return tariffs.withColumn("valid_to", nxt)
+
+
+def trip_fare_audit(spark: SparkSession, base: str, tolerance: float = 0.05,
+                    slack: float = 0.10) -> DataFrame:
+    """Recompute completed fares from the tariff in effect at pickup and flag deviations.
+
+    The tariff table is a small, size-checked dimension; turned into
+    validity intervals it joins to trips on zone plus a range condition
+    that matches exactly one version, as a broadcast hash join.
+    """
+    t = Tables(spark, base)
+    done = (completed(silver_trips(t.trips, t.zones))
+            .filter(F.col("dropoff_ts").isNotNull())
+            .select("trip_id", "pickup_zone", "pickup_ts", "dropoff_ts", "distance_km",
+                    "fare_amount"))
+    tariffs = broadcast_if_small(tariff_intervals(t.tariffs))
+    cond = ((done["pickup_zone"] == tariffs["zone_id"])
+            & (tariffs["effective_from"] <= done["pickup_ts"])
+            & (tariffs["valid_to"].isNull() | (done["pickup_ts"] < tariffs["valid_to"])))
+    minutes = minutes_between(F.col("pickup_ts"), F.col("dropoff_ts"))
+    metered = F.col("base_fare") + F.col("per_km") * F.col("distance_km") \
+        + F.col("per_minute") * minutes
+    expected = F.round(F.greatest(F.col("min_fare"), metered) + F.col("airport_fee"), 2)
+    rows = (done.join(tariffs, cond, "left")
+            .select("trip_id", "tariff_id", expected.alias("expected_fare"), "fare_amount"))
+    deviation = F.col("fare_amount") - F.col("expected_fare")
+    return rows.select("trip_id", "tariff_id", "expected_fare", "fare_amount",
+                       deviation.alias("deviation"),
+                       (F.abs(deviation) > tolerance * F.col("expected_fare") + slack)
+                       .alias("flagged"))
+
+
+TRIP_FARE_AUDIT_SQL = "WITH " + SILVER_CTE + """,
+t AS (SELECT *, lead(effective_from) OVER (PARTITION BY zone_id ORDER BY effective_from) AS valid_to
+      FROM tariffs),
+j AS (SELECT s.trip_id, t.tariff_id, s.fare_amount,
+             round(greatest(t.min_fare, t.base_fare + t.per_km * s.distance_km
+                   + t.per_minute * (epoch_us(s.dropoff_ts) - epoch_us(s.pickup_ts)) / 6e7)
+                   + t.airport_fee, 2) AS expected_fare
+      FROM silver s LEFT JOIN t ON t.zone_id = s.pickup_zone AND t.effective_from <= s.pickup_ts
+                               AND (t.valid_to IS NULL OR s.pickup_ts < t.valid_to)
+      WHERE s.trip_status = 'completed' AND s.dropoff_ts IS NOT NULL)
+SELECT trip_id, tariff_id, expected_fare, fare_amount, fare_amount - expected_fare AS deviation,
+       abs(fare_amount - expected_fare) > 0.05 * expected_fare + 0.10 AS flagged
+FROM j
+"""

@@ -19,6 +19,7 @@ CASES = [
     (tr.trip_hour_split, tr.TRIP_HOUR_SPLIT_SQL),
     (tr.zone_hourly_series, tr.ZONE_HOURLY_SERIES_SQL),
     (tr.late_arrival_profile, tr.LATE_ARRIVAL_PROFILE_SQL),
+    (tr.trip_fare_audit, tr.TRIP_FARE_AUDIT_SQL),
 ]
 
 
