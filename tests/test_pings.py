@@ -174,3 +174,18 @@ def test_asof_join_falls_back_to_earlier_days(spark):
     got = {r.trip_id: (r.m.ping_id if r.m else None)
            for r in asof_join(left, right, "k", "ts", "ets", ["ping_id"], [], out="m").collect()}
     assert got == {1: 11, 2: 11, 3: None, 4: 11}
+
+
+def test_sessions_stitch_across_midnight(spark):
+    from pyspark.sql import functions as F
+    # Made-up pings: one shift running over midnight, a 30-minute gap that
+    # continues it, and a 31-minute gap that starts a new one.
+    rows = [(1, 9, None, "2026-01-01 23:50:00"), (2, 9, 5, "2026-01-02 00:10:00"),
+            (3, 9, 5, "2026-01-02 00:40:00"), (4, 9, None, "2026-01-02 01:11:00"),
+            (4, 9, None, "2026-01-02 01:11:00"), (5, 9, 6, "2026-01-03 08:00:00")]
+    df = (spark.createDataFrame(rows, "ping_id long, driver_id long, trip_id long, ts string")
+          .withColumn("event_ts", F.col("ts").cast("timestamp")).drop("ts"))
+    got = sorted((str(r.session_start), r.n_pings, r.n_trips, r.active_min)
+                 for r in pg.shift_sessions(df).collect())
+    assert got == [("2026-01-01 23:50:00", 3, 1, 50.0), ("2026-01-02 01:11:00", 1, 0, 0.0),
+                   ("2026-01-03 08:00:00", 1, 1, 0.0)]
