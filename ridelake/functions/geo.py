@@ -27,39 +27,51 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(clamped))
 
 
+def _cell_index(value: Column, low: float, high: float, bits: int) -> Column:
+    """Index of the interval of ``value`` after ``bits`` halvings of [low, high].
+
+    Halving with "upper half when value >= midpoint" puts the value in the
+    cell k with b(k) <= value < b(k + 1), where b(k) = low + k * width and
+    width = (high - low) / 2**bits.  Every b(k) is a dyadic number the
+    double type holds exactly, so after a floating-point first guess the
+    index is corrected with exact comparisons; the top edge falls in the
+    last cell.
+    """
+    n = 1 << bits
+    width = (high - low) / n
+    guess = F.floor((value - F.lit(low)) / F.lit(width)).cast("long")
+
+    def edge(k):
+        return F.lit(low) + k.cast("double") * F.lit(width)
+
+    fixed = (F.when(value < edge(guess), guess - 1)
+             .when(value >= edge(guess + 1), guess + 1)
+             .otherwise(guess))
+    return F.least(F.greatest(fixed, F.lit(0).cast("long")), F.lit(n - 1).cast("long"))
+
+
 def geohash(lat: Column, lon: Column, precision: int = 7) -> Column:
     """Base-32 geohash of (lat, lon) with ``precision`` characters.
 
     Bits alternate starting with longitude; each bit halves the current
     interval and takes the upper half when the value is at or above the
-    midpoint.  The halving runs as a Spark ``aggregate`` over the bit
-    positions, so the intervals are the exact dyadic midpoints.
+    midpoint.  The longitude and latitude cell indexes are computed in
+    closed form (see ``_cell_index``) and interleaved with bit arithmetic,
+    all as code-generated expressions.
     """
     n_bits = 5 * precision
-    start = F.struct(F.lit(-90.0).alias("lat_lo"), F.lit(90.0).alias("lat_hi"),
-                     F.lit(-180.0).alias("lon_lo"), F.lit(180.0).alias("lon_hi"),
-                     F.lit(0).cast("long").alias("bits"))
-
-    def step(acc, i):
-        is_lon = (i % 2) == 0
-        lat_mid = (acc["lat_lo"] + acc["lat_hi"]) / 2
-        lon_mid = (acc["lon_lo"] + acc["lon_hi"]) / 2
-        lon_up = lon >= lon_mid
-        lat_up = lat >= lat_mid
-        bit = F.when(is_lon, lon_up).otherwise(lat_up).cast("long")
-        return F.struct(
-            F.when(~is_lon & lat_up, lat_mid).otherwise(acc["lat_lo"]).alias("lat_lo"),
-            F.when(~is_lon & ~lat_up, lat_mid).otherwise(acc["lat_hi"]).alias("lat_hi"),
-            F.when(is_lon & lon_up, lon_mid).otherwise(acc["lon_lo"]).alias("lon_lo"),
-            F.when(is_lon & ~lon_up, lon_mid).otherwise(acc["lon_hi"]).alias("lon_hi"),
-            (F.shiftleft(acc["bits"], 1) + bit).alias("bits"),
-        )
-
-    bits = F.aggregate(F.sequence(F.lit(0), F.lit(n_bits - 1)), start, step)["bits"]
-    chars = [F.substr(F.lit(GEOHASH_ALPHABET),
-                      (F.shiftright(bits, 5 * (precision - 1 - k)).bitwiseAND(31) + 1)
-                      .cast("int"), F.lit(1))
-             for k in range(precision)]
+    lon_bits, lat_bits = (n_bits + 1) // 2, n_bits // 2
+    lon_ix = _cell_index(lon, -180.0, 180.0, lon_bits)
+    lat_ix = _cell_index(lat, -90.0, 90.0, lat_bits)
+    chars = []
+    for c in range(precision):
+        code = F.lit(0).cast("long")
+        for j in range(5):
+            i = 5 * c + j
+            src, nbits, pos = (lon_ix, lon_bits, i // 2) if i % 2 == 0 else (lat_ix, lat_bits, i // 2)
+            bit = F.shiftright(src, nbits - 1 - pos).bitwiseAND(1)
+            code = code + F.shiftleft(bit, 4 - j)
+        chars.append(F.substr(F.lit(GEOHASH_ALPHABET), (code + 1).cast("int"), F.lit(1)))
     return F.when(lat.isNotNull() & lon.isNotNull(), F.concat(*chars))
 
 

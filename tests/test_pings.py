@@ -3,6 +3,8 @@ import math
 import re
 
 import duckdb
+import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from ridelake.functions.geo import GEOHASH_ALPHABET
@@ -189,3 +191,16 @@ def test_sessions_stitch_across_midnight(spark):
                  for r in pg.shift_sessions(df).collect())
     assert got == [("2026-01-01 23:50:00", 3, 1, 50.0), ("2026-01-02 01:11:00", 1, 0, 0.0),
                    ("2026-01-03 08:00:00", 1, 1, 0.0)]
+
+
+def test_geohash_on_cell_edges(spark):
+    # Made-up coordinates on and next to cell boundaries, the poles and the date line.
+    step_lon, step_lat = 360 / 2 ** 18, 180 / 2 ** 17
+    pts = [(0.0, 0.0), (90.0, 180.0), (-90.0, -180.0), (45.0, 45.0),
+           (step_lat * 3 - 90, step_lon * 5 - 180), (57.64911, 10.40744),
+           (float(np.nextafter(step_lat * 3 - 90, -100)), float(np.nextafter(step_lon * 5 - 180, -200))),
+           (51.2, 4.4)]
+    df = spark.createDataFrame(pts, "lat double, lon double")
+    from ridelake.functions.geo import geohash
+    got = [r.g for r in df.select(geohash(F.col("lat"), F.col("lon")).alias("g")).collect()]
+    assert got == [_geohash(a, b) for a, b in pts]
