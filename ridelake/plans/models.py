@@ -91,7 +91,7 @@ def trip_duration_model(spark: SparkSession, base: str) -> DataFrame:
     cats = ["p_borough", "d_borough", "p_service", "d_service"]
     features = ["distance_km", "log_km", "hour", "dow", "hour_sin", "hour_cos", "p_lat", "p_lon",
                 "d_lat", "d_lon"] + [f"{c}_ix" for c in cats]
-    params = {"maxIter": 40, "maxDepth": 5, "stepSize": 0.1, "seed": 7}
+    params = {"maxIter": 25, "maxDepth": 5, "stepSize": 0.15, "seed": 7}
     pipe = Pipeline(stages=_indexers(cats) + [
         VectorAssembler(inputCols=features, outputCol="features"),
         GBTRegressor(labelCol="label", featuresCol="features", **params)])
@@ -121,7 +121,7 @@ def tip_propensity_model(spark: SparkSession, base: str) -> DataFrame:
     cats = ["payment_type", "p_borough", "d_borough", "p_service", "d_service"]
     features = ["distance_km", "log_km", "hour", "dow", "passengers", "p_lat", "p_lon", "d_lat",
                 "d_lon"] + [f"{c}_ix" for c in cats]
-    params = {"maxIter": 40, "maxDepth": 4, "stepSize": 0.1, "seed": 7}
+    params = {"maxIter": 25, "maxDepth": 4, "stepSize": 0.15, "seed": 7}
     pipe = Pipeline(stages=_indexers(cats) + [
         VectorAssembler(inputCols=features, outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", **params)])
@@ -197,8 +197,8 @@ def feedback_stars_model(spark: SparkSession, base: str) -> DataFrame:
     ex = checkpointed(ex)
     cut = F.lit(FEEDBACK_CUTOFF).cast("timestamp")
     train, test = ex.filter(F.col("submitted_at") < cut), ex.filter(F.col("submitted_at") >= cut)
-    params = {"numFeatures": 1 << 18, "binary": True, "regParam": 0.02,
-              "standardization": False, "maxIter": 200}
+    params = {"numFeatures": 1 << 16, "binary": True, "regParam": 0.02,
+              "standardization": False, "maxIter": 50}
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{Nd}]+",
                        toLowercase=False),
