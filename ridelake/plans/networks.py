@@ -92,7 +92,9 @@ def kmeans_lloyd(points: DataFrame, centers: list[tuple[float, float]],
     coordinates per cluster (map-side combined).  Returns the final
     centers and the points with their cluster.
     """
-    pts = checkpointed(points.select("lat", "lon"))
+    # Checkpointed (lineage cut, survives executor loss) and kept in memory
+    # for the rounds that follow.
+    pts = checkpointed(points.select("lat", "lon")).persist()
     prev = None
     current = list(centers)
     for _ in range(max_rounds):
