@@ -9,6 +9,7 @@ travel with each pass over the points.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,43 +77,83 @@ def zone_flow_pagerank(spark: SparkSession, base: str) -> DataFrame:
                     F.coalesce("in_weight", F.lit(0)).cast("long").alias("in_weight")))
 
 
-def _assign(centers: list[tuple[float, float]]):
-    """Nearest center id (squared Euclidean), ties to the lower id, as an expression."""
-    d = [(F.col("lat") - F.lit(a)) ** 2 + (F.col("lon") - F.lit(b)) ** 2 for a, b in centers]
-    dmin = F.least(*d) if len(d) > 1 else d[0]
-    return F.coalesce(*[F.when(di == dmin, F.lit(i)) for i, di in enumerate(d)])
+def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Index of the nearest center (squared Euclidean); ties go to the lower index."""
+    dx = points[:, None, 0] - centers[None, :, 0]
+    dy = points[:, None, 1] - centers[None, :, 1]
+    return np.argmin(dx * dx + dy * dy, axis=1)
+
+
+def _round_summary(current: list, previous: list | None):
+    """Per-partition sums for one Lloyd round, as a mapInPandas function.
+
+    Each Arrow batch of points is assigned to the current centers in one
+    vectorized step; the partition emits one row per cluster with the
+    coordinate sums, the point count, the squared distances to the center
+    and how many points changed cluster since the previous centers.  The
+    centers travel with the function (k rows), so the Spark plan of every
+    round is the same and nothing is recompiled.
+    """
+    cur = np.asarray(current, dtype=np.float64)
+    prv = None if previous is None else np.asarray(previous, dtype=np.float64)
+    k = len(cur)
+
+    def summarize(batches):
+        sl, so, sse = np.zeros(k), np.zeros(k), np.zeros(k)
+        n, ch = np.zeros(k, dtype=np.int64), np.zeros(k, dtype=np.int64)
+        for pdf in batches:
+            pts = pdf[["lat", "lon"]].to_numpy(dtype=np.float64)
+            if not len(pts):
+                continue
+            a = _nearest(pts, cur)
+            np.add.at(sl, a, pts[:, 0])
+            np.add.at(so, a, pts[:, 1])
+            np.add.at(n, a, 1)
+            dx, dy = pts[:, 0] - cur[a, 0], pts[:, 1] - cur[a, 1]
+            np.add.at(sse, a, dx * dx + dy * dy)
+            moved = a != _nearest(pts, prv) if prv is not None else np.ones(len(a), dtype=bool)
+            np.add.at(ch, a[moved], 1)
+        yield pd.DataFrame({"c": np.arange(k, dtype=np.int32), "sl": sl, "so": so, "n": n,
+                            "sse": sse, "ch": ch})
+    return summarize
+
+
+ROUND_SCHEMA = "c int, sl double, so double, n long, sse double, ch long"
+
+
+def _round(pts: DataFrame, current: list, previous: list | None) -> list:
+    return (pts.mapInPandas(_round_summary(current, previous), ROUND_SCHEMA)
+            .groupBy("c").agg(F.sum("sl").alias("sl"), F.sum("so").alias("so"),
+                              F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+                              F.sum("ch").alias("ch"))
+            .collect())
 
 
 def kmeans_lloyd(points: DataFrame, centers: list[tuple[float, float]],
-                 max_rounds: int = 10_000) -> tuple[list, DataFrame]:
+                 max_rounds: int = 10_000) -> tuple[list, list]:
     """Lloyd's algorithm until no point changes cluster.
 
-    Each round is one Spark job over the points: assign with the current
-    centers, compare with the assignment of the previous centers, and sum
-    coordinates per cluster (map-side combined).  Returns the final
-    centers and the points with their cluster.
+    Each round is one Spark job over the points (assign, compare with the
+    previous centers' assignment, sum per cluster, combined map-side).
+    Returns the final centers and, per cluster, (n_points, sse).
     """
     # Checkpointed (lineage cut, survives executor loss) and kept in memory
     # for the rounds that follow.
     pts = checkpointed(points.select("lat", "lon")).persist()
     prev = None
-    current = list(centers)
+    current = [tuple(c) for c in centers]
     for _ in range(max_rounds):
-        assign = _assign(current)
-        changed = (F.lit(1) if prev is None else
-                   F.when(assign != _assign(prev), F.lit(1)).otherwise(F.lit(0)))
-        stats = (pts.select(assign.alias("c"), "lat", "lon", changed.alias("ch"))
-                 .groupBy("c").agg(F.sum("lat").alias("sl"), F.sum("lon").alias("so"),
-                                   F.count(F.lit(1)).alias("n"), F.sum("ch").alias("ch"))
-                 .collect())
-        moved = sum(r.ch for r in stats)
-        if prev is not None and moved == 0:
+        stats = _round(pts, current, prev)
+        if prev is not None and sum(r.ch for r in stats) == 0:
             break
         nxt = list(current)
         for r in stats:
-            nxt[r.c] = (r.sl / r.n, r.so / r.n)
+            if r.n:
+                nxt[r.c] = (r.sl / r.n, r.so / r.n)
         prev, current = current, nxt
-    return current, pts.withColumn("cluster_id", _assign(current))
+    final = {r.c: (int(r.n), float(r.sse)) for r in _round(pts, current, None)}
+    pts.unpersist()
+    return current, [final.get(i, (0, 0.0)) for i in range(len(current))]
 
 
 def ping_hotspot_kmeans(spark: SparkSession, base: str, k: int = 12) -> DataFrame:
@@ -121,15 +162,8 @@ def ping_hotspot_kmeans(spark: SparkSession, base: str, k: int = 12) -> DataFram
     idle = t.pings.dropDuplicates(["ping_id"]).filter(F.col("trip_id").isNull())
     seeds = (t.zones.filter(F.col("zone_id").between(1, k)).orderBy("zone_id")
              .select("center_lat", "center_lon").collect())
-    centers, assigned = kmeans_lloyd(idle, [(r.center_lat, r.center_lon) for r in seeds])
-    center_df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(centers)],
-                                      "cluster_id int, center_lat double, center_lon double")
-    stats = (assigned.join(F.broadcast(center_df), "cluster_id")
-             .groupBy("cluster_id")
-             .agg(F.count(F.lit(1)).alias("n_points"),
-                  F.sum((F.col("lat") - F.col("center_lat")) ** 2
-                        + (F.col("lon") - F.col("center_lon")) ** 2).alias("sse")))
-    return (center_df.join(stats, "cluster_id", "left")
-            .select("cluster_id", "center_lat", "center_lon",
-                    F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points"),
-                    F.coalesce("sse", F.lit(0.0)).alias("sse")))
+    centers, per_cluster = kmeans_lloyd(idle, [(r.center_lat, r.center_lon) for r in seeds])
+    rows = [(i, float(a), float(b), n, sse)
+            for i, ((a, b), (n, sse)) in enumerate(zip(centers, per_cluster))]
+    return spark.createDataFrame(rows, "cluster_id int, center_lat double, center_lon double, "
+                                       "n_points long, sse double")
