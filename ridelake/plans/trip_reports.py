@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators.joins import broadcast_if_small
+from ridelake.operators.quantiles import exact_quantiles
 from ridelake.plans.silver import current_trips, silver_trips, standard_payment_type
 from ridelake.session import run_dir
 from ridelake.sources.tables import Tables
@@ -213,21 +214,22 @@ def trips_scan_window(spark: SparkSession, base: str, zone: int = 77,
 
 
 def zone_median_fare(spark: SparkSession, base: str) -> DataFrame:
-    """Exact median and 90th percentile of fare and trip minutes per pickup zone.
+    """Exact median and 90th percentile of fare, and median trip minutes, per pickup zone.
 
-    ``percentile`` is exact with linear interpolation at p * (n - 1); its
-    buffer holds one count per distinct value and merges map-side.
+    Quantiles are exact (linear interpolation at p * (n - 1)) and computed
+    by histogram refinement, so a hot zone is never held in one task.
     """
     t = Tables(spark, base)
     done = completed(silver_trips(t.trips, t.zones))
     rows = done.select("pickup_zone", "fare_amount",
                        minutes_between(F.col("pickup_ts"), F.col("dropoff_ts")).alias("minutes"))
-    agg = rows.groupBy("pickup_zone").agg(
-        F.count(F.lit(1)).alias("n_trips"),
-        F.percentile("fare_amount", F.array(F.lit(0.5), F.lit(0.9))).alias("fq"),
-        F.percentile("minutes", F.lit(0.5)).alias("median_minutes"))
-    return agg.select("pickup_zone", "n_trips", F.col("fq")[0].alias("median_fare"),
-                      F.col("fq")[1].alias("p90_fare"), "median_minutes")
+    fares = exact_quantiles(rows, ["pickup_zone"], "fare_amount", [0.5, 0.9])
+    minutes = exact_quantiles(rows, ["pickup_zone"], "minutes", [0.5])
+    return (fares.join(minutes.select("pickup_zone", F.col("q0").alias("median_minutes")),
+                       "pickup_zone", "left")
+            .select("pickup_zone", F.col("n").alias("n_trips"),
+                    F.col("q0").alias("median_fare"), F.col("q1").alias("p90_fare"),
+                    "median_minutes"))
 
 
 def trip_calendar_parts(spark: SparkSession, base: str,
