@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.joins import broadcast_if_small
 from ridelake.operators.quantiles import exact_quantiles
 from ridelake.plans.silver import current_trips, silver_trips, standard_payment_type
-from ridelake.session import run_dir
+from ridelake.session import checkpointed, run_dir
 from ridelake.sources.tables import Tables
 
 MICROS_PER_MINUTE = 60_000_000
@@ -221,8 +221,9 @@ def zone_median_fare(spark: SparkSession, base: str) -> DataFrame:
     """
     t = Tables(spark, base)
     done = completed(silver_trips(t.trips, t.zones))
-    rows = done.select("pickup_zone", "fare_amount",
-                       minutes_between(F.col("pickup_ts"), F.col("dropoff_ts")).alias("minutes"))
+    rows = checkpointed(done.select("pickup_zone", "fare_amount",
+                                    minutes_between(F.col("pickup_ts"), F.col("dropoff_ts"))
+                                    .alias("minutes")))
     fares = exact_quantiles(rows, ["pickup_zone"], "fare_amount", [0.5, 0.9])
     minutes = exact_quantiles(rows, ["pickup_zone"], "minutes", [0.5])
     return (fares.join(minutes.select("pickup_zone", F.col("q0").alias("median_minutes")),
