@@ -29,7 +29,8 @@ def test_scd2_late_change_splits_interval(spark):
     snap = spark.createDataFrame(
         [(1, "sedan", 5, 4.5, "active")],
         "driver_id long, vehicle_type string, home_zone int, rating double, status string")
-    # Changes arrive out of order; change 12 happened between the other two.
+    # Made-up change rows: they arrive out of order and change 12 happened
+    # between the other two.
     ch = spark.createDataFrame(
         [(11, 1, "U", "2026-01-05 00:00:00", "suv", 5, 4.5, "active"),
          (13, 1, "U", "2026-01-09 00:00:00", "van", 5, 4.5, "active"),
