@@ -75,10 +75,11 @@ def scratch_root(spark: SparkSession) -> str:
     root = _configured_checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
+    # Only when nothing is configured (local use): a private folder, registered
+    # as the context's checkpoint directory so later calls find it there.
     root = tempfile.mkdtemp(prefix="ridelake-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
