@@ -25,11 +25,6 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return out.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}") for c in df.columns])
 
 
-def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Collapse rows that share ``keys`` and are copies of each other."""
-    return df.dropDuplicates(keys)
-
-
 def null_safe_differs(cols: list[str], left: str = "a", right: str = "b") -> Column:
     """True when any of ``cols`` differs between two aliased sides (null equals null)."""
     cond = F.lit(False)

@@ -22,10 +22,6 @@ PAYMENT_TYPES = ["card", "cash", "wallet"]
 
 SILVER_COLUMNS = [c for c in TRIP_COLUMNS if c not in ("published_at", "source_file")]
 
-# Validation rules of a current trip, in reporting order, as (code, condition).
-RULE_CODES = ["missing_pickup", "bad_times", "bad_distance", "negative_fare", "unknown_zone"]
-
-
 def current_trips(trips: DataFrame) -> DataFrame:
     """Per trip_id, the published version with the largest updated_at."""
     return latest_by(trips, ["trip_id"], ["updated_at"])

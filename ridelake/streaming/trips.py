@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.plans.lakehouse import merge_trip_batch, silver_view, trip_store
+from ridelake.plans.lakehouse import merge_trip_batch, quarantine_view, silver_view, trip_store
 from ridelake.session import run_dir
 from ridelake.sources.tables import SCHEMAS, Tables
 from ridelake.streaming.common import file_stream, run_until_caught_up
@@ -74,6 +74,7 @@ def silver_stream(spark: SparkSession, source_dir: str, root: str, zones: DataFr
     trips = file_stream(spark, "trips", source_dir, glob, max_files)
     run_until_caught_up(trips.writeStream.option("checkpointLocation", f"{root}/checkpoint")
                         .foreachBatch(merge), "trips_silver")
+    quarantine_view(store.read(), zones).write.mode("overwrite").parquet(f"{root}/quarantine")
     return silver_view(store.read(), zones)
 
 
