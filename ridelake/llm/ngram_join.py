@@ -37,7 +37,7 @@ from ridelake.session import checkpointed, run_dir
 from ridelake.sources.tables import table_path
 
 RARITY_BITS = 22
-FLAG_BITS = 26
+FLAG_BITS = 23
 # Shingles that linked documents share at least among those they post.
 SHARED_POSTINGS = 4
 # Longer posting lists tie their members together instead of pairing them.
