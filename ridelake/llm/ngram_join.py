@@ -37,13 +37,13 @@ from ridelake.session import checkpointed, run_dir
 from ridelake.sources.tables import table_path
 
 RARITY_BITS = 22
-FLAG_BITS = 23
+FLAG_BITS = 22
 # Shingles that linked documents share at least among those they post.
 SHARED_POSTINGS = 4
 # Longer posting lists tie their members together instead of pairing them.
 LONGEST_PAIRED_LIST = 40
 # Documents searched together in one task; larger components are split.
-SEARCH_SIZE = 1500
+SEARCH_SIZE = 2500
 
 SETS_SCHEMA = "doc_id long, n_shingles long, key_a long, key_b long, posted array<long>"
 MEMBER = "doc_id long, queries boolean, indexed boolean, shingles array<long>"
@@ -54,8 +54,8 @@ def least_overlap(size, percent: int):
     return -(-percent * size // 100)
 
 
-def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Size, 128-bit key and posted shingles of every document's set, the rarest first."""
+def write_descriptions(docs: DataFrame, words: int, percent: int, path: str) -> None:
+    """Write the size, 128-bit key and posted shingles (the rarest) of every document's set."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     rarity = docs.sparkSession.sparkContext.broadcast(np.minimum(count_buckets(
         texts, lambda b: shingle_sets(b.column(1), words), RARITY_BITS), 65535).astype(np.uint16))
@@ -78,7 +78,8 @@ def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 "posted": pa.ListArray.from_arrays(
                     bounds, np.concatenate(posted) if posted else np.zeros(0, np.int64))})
 
-    return texts.mapInArrow(describe, SETS_SCHEMA)
+    texts.mapInArrow(describe, SETS_SCHEMA).write.parquet(path)
+    rarity.destroy()
 
 
 def candidate_edges(postings: DataFrame, percent: int) -> DataFrame:
@@ -187,17 +188,20 @@ def search_links(sets: list[np.ndarray], queries: np.ndarray, indexed: np.ndarra
 
 
 def link_members(members: DataFrame, percent: int) -> DataFrame:
-    """Search each group of rows (group, MEMBER) and return its links (src, dst)."""
+    """Search each group of rows (group, MEMBER) and tie the members of every component
+    found in it (dst) to the smallest doc_id among them (src)."""
     def search(table: pa.Table) -> pa.Table:
         column = table.column("shingles").combine_chunks()
         bounds = column.offsets.to_numpy()
         values = column.values.to_numpy().view(np.uint64)
         sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         ids, queries, indexed = (table.column(c).to_numpy() for c in ("doc_id", "queries", "indexed"))
-        found = np.array(list(search_links(sets, queries, indexed, percent)), dtype=np.int64)
-        found = ids[found.reshape(-1, 2)]
-        return pa.table({"src": found.min(axis=1, initial=np.iinfo(np.int64).max),
-                         "dst": found.max(axis=1, initial=np.iinfo(np.int64).min)})
+        first = np.arange(len(sets))
+        for a, b in search_links(sets, queries, indexed, percent):
+            a, b = first[a], first[b]
+            first[first == (a if ids[a] > ids[b] else b)] = b if ids[a] > ids[b] else a
+        linked = np.flatnonzero(first != np.arange(len(sets)))
+        return pa.table({"src": ids[first[linked]], "dst": ids[linked]})
 
     return members.groupBy("group").applyInArrow(search, "src long, dst long")
 
@@ -214,7 +218,7 @@ def document_components(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "ngram-join")
-    describe_sets(docs, words, percent).write.parquet(f"{folder}/sets")
+    write_descriptions(docs, words, percent, f"{folder}/sets")
     described = spark.read.schema(SETS_SCHEMA).parquet(f"{folder}/sets")
     key = ["n_shingles", "key_a", "key_b"]
     usable = described.filter("doc_id IS NOT NULL AND n_shingles > 0")
@@ -240,7 +244,8 @@ def document_components(docs: DataFrame, words: int = 5, percent: int = 80) -> D
                                            F.lit(-1).cast("long").alias("b")))
              .select("group", "doc_id", F.lit(True).alias("queries"), F.lit(True).alias("indexed"),
                      "shingles"))
-    links = link_members(small, percent)
+    whole = checkpointed(link_members(small, percent))
+    links = whole.limit(0)
     large = members.filter("blocks > 1")
     if not large.isEmpty():
         # A few members are held against all; then whatever they left unlinked is.
@@ -259,7 +264,10 @@ def document_components(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     firsts = usable.join(distinct.withColumnRenamed("doc_id", "dst").drop("posted"), key)
     ids = firsts.groupBy("doc_id").agg(F.min("dst").alias("src"), F.max("dst").alias("last"))
     several = firsts.join(ids.filter("src < last"), "doc_id").select("src", "dst").filter("src < dst")
-    labels = connected_components(links.unionByName(several))
+    links = checkpointed(links.unionByName(several))
+    # Small components are complete as found, unless something else reaches into them.
+    labels = (whole.select(F.col("dst").alias("node"), F.col("src").alias("component"))
+              if links.isEmpty() else connected_components(links.unionByName(whole)))
     smallest = (distinct.select(*key, F.col("doc_id").alias("node")).join(labels, "node", "left")
                 .select(*key, F.coalesce("component", "node").alias("component_id")))
     return (described.drop("posted").join(smallest, key, "left")
@@ -292,6 +300,7 @@ def write_sets(docs: DataFrame, keyed: DataFrame, words: int, path: str) -> None
     (texts.mapInArrow(sets, "doc_id long, key_a long, shingles array<long>")
      .join(keyed, ["doc_id", "key_a"]).dropDuplicates(["doc_id", "key_a"])
      .select("doc_id", "cluster", "members", "blocks", "shingles").write.parquet(path))
+    flags.destroy()
 
 
 def against_blocks(queries: DataFrame, members: DataFrame) -> DataFrame:
