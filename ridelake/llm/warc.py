@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -59,7 +60,7 @@ class ArcRecord(NamedTuple):
 def open_input(path: str) -> BinaryIO:
     filesystem, local = pa.fs.FileSystem.from_uri(path)
     stream = filesystem.open_input_stream(local, compression=None)
-    return gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else stream
+    return gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else io.BufferedReader(stream)
 
 
 def open_output(path: str):
