@@ -39,7 +39,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, also reworded."""
-    path = run_dir(spark, "leaks")
+    path = f"{run_dir(spark, 'leaks')}/pairs"
     find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).write.parquet(path)
     leaks = spark.read.parquet(path).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
