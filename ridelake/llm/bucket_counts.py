@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ridelake.llm.word_arrays import cut_batches
+
 SLICES = 64
 
 
@@ -25,7 +27,7 @@ def count_buckets(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterato
     """Add up, over all rows, how often hashes fall into each of 2**bits buckets."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, dtype=np.uint32)
-        for batch in batches:
+        for batch in cut_batches(batches):
             found = [h for h in hashes_of(batch) if len(h)]
             if found:
                 np.add.at(counts, bucket_of(np.concatenate(found), bits), np.uint32(1))

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.bucket_counts import bucket_of, count_buckets
-from ridelake.llm.word_arrays import mix, shingle_sets
+from ridelake.llm.word_arrays import cut_batches, mix, shingle_sets
 from ridelake.operators.graph import connected_components
 from ridelake.session import checkpointed, run_dir
 from ridelake.sources.tables import table_path
@@ -61,7 +61,7 @@ def write_descriptions(docs: DataFrame, words: int, percent: int, path: str) ->
         texts, lambda b: shingle_sets(b.column(1), words), RARITY_BITS), 65535).astype(np.uint16))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut_batches(batches):
             sizes, keys, posted = [], [], []
             for found in shingle_sets(batch.column(1), words):
                 n = len(found)
@@ -285,7 +285,7 @@ def write_sets(docs: DataFrame, keyed: DataFrame, words: int, path: str) -> None
         FLAG_BITS) > 0))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut_batches(batches):
             at = bucket_of(mix(batch.column(0).to_numpy().view(np.uint64)), FLAG_BITS)
             batch = batch.filter(pa.array((flags.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)))
             found = list(shingle_sets(batch.column(1), words))

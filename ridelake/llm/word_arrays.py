@@ -12,8 +12,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C17
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -93,6 +95,24 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
+def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of text, which is the last column.
+
+    Arrays worked out for the words of a batch then stay small, however long
+    its texts are on average.  Rows without text pass through as they come.
+    """
+    for batch in batches:
+        texts = batch.column(batch.num_columns - 1)
+        if not pa.types.is_string(texts.type):
+            yield batch
+            continue
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        bounds = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(part)]
+        for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            yield batch.slice(begin, end - begin)
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, sorted, as 64-bit hashes.
 
