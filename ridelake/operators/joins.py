@@ -1,24 +1,9 @@
-"""Join helpers: broadcast only behind a size check.
-
-A dimension such as ``zones`` is tiny, but the jobs do not take that on
-trust: ``broadcast_if_small`` counts at most ``max_rows + 1`` rows of the
-side and hints a broadcast only when it fits.  Beyond the bound the plain
-join is returned and Spark plans a shuffle (sort-merge) join instead, with
-adaptive execution free to re-plan at runtime.
-"""
+"""A row bound for tables that a job can only use while they are small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DIMENSION_ROW_LIMIT = 1_000_000
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``df`` when it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if fits(df, max_rows) else df

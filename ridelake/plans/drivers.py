@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import broadcast_if_small
 from ridelake.operators.versions import latest_by
 from ridelake.plans.silver import current_trips, silver_trips
 from ridelake.plans.trip_reports import completed, driver_daily_frame
@@ -153,7 +152,7 @@ def driver_monthly_rank(spark: SparkSession, base: str) -> DataFrame:
     monthly = (driver_daily_frame(silver_trips(t.trips, t.zones))
                .groupBy("driver_id", F.trunc("work_date", "month").alias("month"))
                .agg(F.round(F.sum("gross"), 2).alias("gross")))
-    zones = broadcast_if_small(t.zones.select(F.col("zone_id").alias("home_zone"),
+    zones = (t.zones.select(F.col("zone_id").alias("home_zone"),
                                               F.col("borough")))
     homes = (merge_driver_changes(t.drivers, t.driver_updates)
              .select("driver_id", "home_zone").join(zones, "home_zone", "left")

@@ -15,8 +15,8 @@ from ridelake.session import checkpointed
 from ridelake.sources.tables import Tables
 
 # Contact-detail patterns (Java regular expressions).
-EMAIL_RUN = r"[^\s\p{Z}]*@[^\s\p{Z}]*\.[^\s\p{Z}]*"
-PHONE_RUN = r"(?=[+0-9])(?:[ +\-()]*[0-9]){7,}"
+EMAIL_RUN = r"(?<![^\s\p{Z}])[^\s\p{Z}]*@[^\s\p{Z}]*\.[^\s\p{Z}]*"
+PHONE_RUN = r"(?=[+0-9])(?=(?:[ +\-()]*[0-9]){7})[0-9 +\-()]*[0-9]"
 WHITESPACE_RUN = r"[\s\p{Z}]+"
 
 
@@ -84,7 +84,8 @@ def shingle_sets(feedback: DataFrame, size: int = 3) -> DataFrame:
 # becomes a candidate with probability 1 - (1 - J**ROWS)**BANDS: 0.98 at 0.8.
 BANDS = 10
 ROWS = 5
-MERSENNE_61 = (1 << 61) - 1
+# A prime below the products of hash and factor, so that every hash orders shingles anew.
+MODULUS = (1 << 31) - 1
 
 
 def _hash_params(n: int, seed: int = 7):
@@ -112,7 +113,7 @@ def near_duplicate_pairs(feedback: DataFrame, threshold: float = 0.7,
     base_hash = F.xxhash64("sh").bitwiseAND(F.lit((1 << 30) - 1))
     exploded = groups.select("set_id", F.explode("shingles").alias("sh"))
     hashed = exploded.select("set_id", *[
-        F.pmod(base_hash * F.lit(a) + F.lit(b), F.lit(MERSENNE_61)).alias(f"h{i}")
+        F.pmod(base_hash * F.lit(a) + F.lit(b), F.lit(MODULUS)).alias(f"h{i}")
         for i, (a, b) in enumerate(params)])
     sig = hashed.groupBy("set_id").agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(n_hash)])
     band_keys = F.array(*[F.struct(F.lit(b).alias("band"),

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.text import nfc
-from ridelake.operators.joins import broadcast_if_small
 from ridelake.plans.silver import current_trips, silver_trips
 from ridelake.plans.trip_reports import completed, minutes_between, zone_hourly_series_frame
 from ridelake.session import checkpointed, run_dir
@@ -51,7 +50,7 @@ def _time_features(df: DataFrame, ts: str) -> DataFrame:
 
 
 def _zone_features(df: DataFrame, zones: DataFrame) -> DataFrame:
-    z = broadcast_if_small(zones.select("zone_id", "borough", "center_lat", "center_lon",
+    z = (zones.select("zone_id", "borough", "center_lat", "center_lon",
                                         F.coalesce("service_zone", F.lit("none"))
                                         .alias("service_zone")))
     pz = z.select(F.col("zone_id").alias("pickup_zone"), F.col("borough").alias("p_borough"),

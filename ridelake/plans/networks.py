@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import broadcast_if_small, fits
+from ridelake.operators.joins import fits
 from ridelake.plans.silver import current_trips
 from ridelake.plans.trip_reports import completed
 from ridelake.session import checkpointed
@@ -27,7 +27,7 @@ def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Weighted edges (a, b, w): completed current trips between distinct known zones."""
     cur = completed(current_trips(trips.select("trip_id", "updated_at", "trip_status",
                                                "pickup_zone", "dropoff_zone")))
-    ids = broadcast_if_small(zones.select("zone_id"))
+    ids = zones.select("zone_id")
     return (cur.filter(F.col("pickup_zone") != F.col("dropoff_zone"))
             .join(ids.withColumnRenamed("zone_id", "pickup_zone"), "pickup_zone", "left_semi")
             .join(ids.withColumnRenamed("zone_id", "dropoff_zone"), "dropoff_zone", "left_semi")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import broadcast_if_small
 from ridelake.sources.tables import Tables
 
 
@@ -25,9 +24,9 @@ def revenue_by_region_year(spark: SparkSession, base: str) -> DataFrame:
                  .groupBy("l_orderkey")
                  .agg(F.count(F.lit(1)).alias("n"), F.sum("rev").alias("rev")))
     geo = (t.customer.select("c_custkey", "c_nationkey")
-           .join(broadcast_if_small(t.nation.select("n_nationkey", "n_regionkey")),
+           .join(t.nation.select("n_nationkey", "n_regionkey"),
                  F.col("c_nationkey") == F.col("n_nationkey"))
-           .join(broadcast_if_small(t.region.select("r_regionkey", "r_name")),
+           .join(t.region.select("r_regionkey", "r_name"),
                  F.col("n_regionkey") == F.col("r_regionkey"))
            .select("c_custkey", "r_name"))
     orders = t.orders.select("o_orderkey", "o_custkey",

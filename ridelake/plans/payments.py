@@ -41,7 +41,8 @@ def payments_silver_validate(spark: SparkSession, base: str) -> DataFrame:
                           .otherwise(F.lit("quarantine"))))
     path = run_dir(spark, "payments_silver")
     routed.write.mode("overwrite").partitionBy("table").parquet(path)
-    return spark.read.parquet(f"{path}/table=silver").select(*PAYMENT_COLUMNS)
+    written = spark.read.schema(routed.schema).parquet(path)
+    return written.filter("table = 'silver'").select(*PAYMENT_COLUMNS)
 
 
 def reconcile(silver: DataFrame, payments: DataFrame, trips: DataFrame) -> DataFrame:

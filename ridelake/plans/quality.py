@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import broadcast_if_small
 from ridelake.session import scratch_root
 from ridelake.sources.tables import TRIP_COLUMNS, Tables
 
@@ -37,7 +36,7 @@ def _orphans(rows: DataFrame, column: str, known: DataFrame, known_col: str,
 def orphan_reference_report(spark: SparkSession, base: str) -> DataFrame:
     """References that point nowhere, per check and missing id."""
     t = Tables(spark, base)
-    zones = broadcast_if_small(t.zones.select("zone_id"))
+    zones = t.zones.select("zone_id")
     trip_ids = t.trips.select("trip_id")
     riders = t.riders.select("rider_id")
     parts = [
@@ -58,7 +57,7 @@ def orphan_reference_report(spark: SparkSession, base: str) -> DataFrame:
 def quality_metrics(t: Tables) -> DataFrame:
     """One row per metric over all raw trip rows: (metric, value)."""
     trips = t.trips
-    zones = broadcast_if_small(t.zones.select("zone_id"))
+    zones = t.zones.select("zone_id")
     drivers = _known_drivers(t).withColumn("_driver_known", F.lit(True))
     riders = t.riders.select("rider_id").withColumn("_rider_known", F.lit(True))
     pz = zones.select(F.col("zone_id").alias("_pz"), F.lit(True).alias("_pz_known"))

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import broadcast_if_small
 from ridelake.operators.versions import latest_by
 from ridelake.session import run_dir
 from ridelake.sources.tables import TRIP_COLUMNS, Tables
@@ -47,7 +46,7 @@ def _rules(pickup_known: Column, dropoff_known: Column) -> list[tuple[str, Colum
 
 def with_reasons(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``reasons``: the codes of every validation rule the row breaks."""
-    zone_ids = broadcast_if_small(zones.select(F.col("zone_id")).distinct())
+    zone_ids = zones.select(F.col("zone_id")).distinct()
     pz = zone_ids.select(F.col("zone_id").alias("_pz"), F.lit(True).alias("_pz_known"))
     dz = zone_ids.select(F.col("zone_id").alias("_dz"), F.lit(True).alias("_dz_known"))
     flagged = (trips
@@ -81,44 +80,37 @@ def quarantined_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
             .select("trip_id", "updated_at", "reasons", "source_file"))
 
 
-def write_silver_and_quarantine(current_checked: DataFrame, out_dir: str) -> tuple[str, str]:
+def write_silver_and_quarantine(current_checked: DataFrame, out_dir: str) -> DataFrame:
     """Write silver and quarantine in one pass over the checked current trips.
 
     Rows are routed by a ``table`` partition column, so the input is read
     once; rerunning over the same input overwrites with the same table.
+    Returns the written rows of both parts, either of which may be empty.
     """
     routed = (current_checked
               .withColumn("payment_type_std", standard_payment_type(F.col("payment_type")))
               .withColumn("table", F.when(F.size("reasons") == 0, F.lit("silver"))
                           .otherwise(F.lit("quarantine"))))
     routed.write.mode("overwrite").partitionBy("table").parquet(out_dir)
-    return f"{out_dir}/table=silver", f"{out_dir}/table=quarantine"
-
-
-def read_written_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    df = spark.read.parquet(silver_path)
-    return df.withColumn("payment_type", F.col("payment_type_std")).select(*SILVER_COLUMNS)
-
-
-def read_written_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select("trip_id", "updated_at", "reasons",
-                                                      "source_file")
+    return current_checked.sparkSession.read.schema(routed.schema).parquet(out_dir)
 
 
 def trips_silver_build(spark: SparkSession, base: str) -> DataFrame:
     """Build and write the silver and quarantine trip tables; return silver."""
     t = Tables(spark, base)
     checked = with_reasons(current_trips(t.trips), t.zones)
-    silver_path, _ = write_silver_and_quarantine(checked, run_dir(spark, "trips_silver"))
-    return read_written_silver(spark, silver_path)
+    written = write_silver_and_quarantine(checked, run_dir(spark, "trips_silver"))
+    return (written.filter("table = 'silver'")
+            .withColumn("payment_type", F.col("payment_type_std")).select(*SILVER_COLUMNS))
 
 
 def trips_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Write the quarantine table of current trips failing validation; return it."""
     t = Tables(spark, base)
     checked = with_reasons(current_trips(t.trips), t.zones)
-    _, quarantine_path = write_silver_and_quarantine(checked, run_dir(spark, "trips_silver"))
-    return read_written_quarantine(spark, quarantine_path)
+    written = write_silver_and_quarantine(checked, run_dir(spark, "trips_silver"))
+    return (written.filter("table = 'quarantine'")
+            .select("trip_id", "updated_at", "reasons", "source_file"))
 
 
 def silver(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import broadcast_if_small
 from ridelake.plans.silver import current_trips
 from ridelake.plans.trip_reports import completed
 from ridelake.session import checkpointed
@@ -35,7 +34,7 @@ def approx_fare_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000
     fares = (completed(current_trips(t.trips.select("trip_id", "updated_at", "trip_status",
                                                     "pickup_zone", "fare_amount")))
              .filter(F.col("fare_amount") >= 0))
-    zones = broadcast_if_small(t.zones.select(F.col("zone_id").alias("pickup_zone"), "borough"))
+    zones = t.zones.select(F.col("zone_id").alias("pickup_zone"), "borough")
     agg = (fares.join(zones, "pickup_zone").groupBy("borough")
            .agg(F.percentile_approx("fare_amount", QUANTILES, accuracy).alias("v")))
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.col("v"))

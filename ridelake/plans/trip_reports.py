@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import broadcast_if_small
 from ridelake.operators.quantiles import exact_quantiles
 from ridelake.plans.silver import current_trips, silver_trips, standard_payment_type
 from ridelake.session import checkpointed, run_dir
@@ -29,7 +28,7 @@ def completed(df: DataFrame) -> DataFrame:
 
 
 def _zones(t: Tables) -> DataFrame:
-    return broadcast_if_small(t.zones)
+    return t.zones
 
 
 def trips_with_zones(spark: SparkSession, base: str) -> DataFrame:
@@ -55,7 +54,7 @@ def zone_daily_frame(silver: DataFrame, zones: DataFrame) -> DataFrame:
                 F.sum("fare_amount").alias("total_fare"),
                 F.sum(F.coalesce("tip_amount", F.lit(0.0))).alias("total_tips"),
                 F.sum("distance_km").alias("total_distance_km")))
-    names = broadcast_if_small(zones.select(F.col("zone_id").alias("pickup_zone"), "borough",
+    names = (zones.select(F.col("zone_id").alias("pickup_zone"), "borough",
                                             "zone_name"))
     return (agg.join(names, "pickup_zone")
             .select("trip_date", "pickup_zone", "borough", "zone_name", "n_trips", "total_fare",
@@ -560,7 +559,7 @@ def trip_fare_audit(spark: SparkSession, base: str, tolerance: float = 0.05,
             .filter(F.col("dropoff_ts").isNotNull())
             .select("trip_id", "pickup_zone", "pickup_ts", "dropoff_ts", "distance_km",
                     "fare_amount"))
-    tariffs = broadcast_if_small(tariff_intervals(t.tariffs))
+    tariffs = tariff_intervals(t.tariffs)
     cond = ((done["pickup_zone"] == tariffs["zone_id"])
             & (tariffs["effective_from"] <= done["pickup_ts"])
             & (tariffs["valid_to"].isNull() | (done["pickup_ts"] < tariffs["valid_to"])))

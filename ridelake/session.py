@@ -77,6 +77,8 @@ def scratch_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     # Only when nothing is configured (local use): a private folder, registered
     # as the context's checkpoint directory so later calls find it there.
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="ridelake-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root
