@@ -40,8 +40,8 @@ def ingest_trip_files(spark: SparkSession, files: list[str], bronze_dir: str) ->
     Files are read with the declared trips schema: a column missing from
     older files (``congestion_fee``) reads as null.  Each load writes its
     rows under a folder named after the exact set of new files, then
-    records the files as loaded; a rerun after a failure in between
-    rewrites the same folder instead of adding the rows twice.
+    records the files as loaded.  Only recorded loads belong to the table, so
+    a load that failed in between adds nothing, whatever the next one holds.
     """
     use_utc(spark)
     fs = _FS(spark, bronze_dir)
@@ -63,7 +63,10 @@ def ingest_trip_files(spark: SparkSession, files: list[str], bronze_dir: str) ->
 
 
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{bronze_dir}/data").select(*TRIP_COLUMNS, "bronze_row_hash")
+    """Rows of all recorded loads."""
+    loads = spark.read.parquet(f"{bronze_dir}/_loaded").select(F.col("load_id").alias("load")).distinct()
+    rows = spark.read.schema(f"{SCHEMAS['trips']}, bronze_row_hash string, load string").parquet(f"{bronze_dir}/data")
+    return rows.join(loads, "load", "left_semi").select(*TRIP_COLUMNS, "bronze_row_hash")
 
 
 def trips_bronze_ingest(spark: SparkSession, base: str) -> DataFrame:

@@ -23,6 +23,16 @@ def test_bronze_keeps_every_row_and_skips_loaded_files(spark, odd):
     assert first.select("bronze_row_hash").distinct().count() == trips.distinct().count()
 
 
+def test_bronze_leaves_out_a_load_that_was_never_recorded(spark, odd, sf001):
+    bronze = run_dir(spark, "bronze_retry_test")
+    one, two = f"{odd}/trips.parquet", f"{sf001}/trips.parquet"
+    (spark.read.schema(SCHEMAS["trips"]).parquet(one).withColumn("bronze_row_hash", F.lit("x"))
+     .write.parquet(f"{bronze}/data/load=00e1"))
+    loaded = landing.ingest_trip_files(spark, [one, two], bronze)
+    assert loaded.count() == spark.read.parquet(one).count() + spark.read.parquet(two).count()
+    assert loaded.filter("bronze_row_hash = 'x'").isEmpty()
+
+
 def test_bronze_merges_late_added_column(spark, tmp_path):
     # Made-up landing files: an older file without congestion_fee, a newer one with it.
     cols = [c for c in TRIP_COLUMNS if c != "congestion_fee"]

@@ -139,12 +139,15 @@ def test_route_arrays_and_detour_brute_force(spark, sf01):
     assert detour and all(r.n_points >= 3 for r in detour)
 
 
-def test_late_ping_audit_matches_file_order_sql(spark, sf01):
+@pytest.mark.parametrize("table", ["sf01", "odd"])
+def test_late_ping_audit_matches_file_order_sql(spark, request, monkeypatch, table):
+    monkeypatch.setattr(pg, "ROWS_PER_BLOCK", 500)
+    folder = request.getfixturevalue(table)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"SET VARIABLE pings_path = '{sf01}/pings.parquet'")
+    con.execute(f"SET VARIABLE pings_path = '{folder}/pings.parquet'")
     expected = con.execute(pg.LATE_PING_AUDIT_SQL).df()
-    df = pg.late_ping_audit(spark, sf01)
+    df = pg.late_ping_audit(spark, folder)
     got = spark_rows(df)
     exp = rows_of(expected, df.columns)
     assert len(got) == len(exp)
