@@ -128,7 +128,9 @@ def payment_type_pivot(spark: SparkSession, base: str) -> DataFrame:
 
 def zone_hour_stats(spark: SparkSession, base: str) -> DataFrame:
     """Hour-of-day demand profile per pickup zone over current trips."""
-    cur = current_trips(Tables(spark, base).trips).filter(F.col("pickup_ts").isNotNull())
+    trips = Tables(spark, base).trips.select("trip_id", "updated_at", "trip_status", "pickup_ts", "pickup_zone",
+                                             "fare_amount", "rider_id", "driver_id")
+    cur = current_trips(trips).filter(F.col("pickup_ts").isNotNull())
     return (cur.groupBy("pickup_zone", F.hour("pickup_ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_trips"),
                  F.count(F.when(F.col("trip_status") == "completed", 1)).alias("n_completed"),
@@ -167,7 +169,8 @@ def top_routes(spark: SparkSession, base: str, top_all: int = 10,
 
 def tip_rate_stats(spark: SparkSession, base: str) -> DataFrame:
     """Tip rate per standardized payment type, with safe division and a log-scale mean."""
-    cur = completed(current_trips(Tables(spark, base).trips))
+    cur = completed(current_trips(Tables(spark, base).trips.select(
+        "trip_id", "updated_at", "trip_status", "payment_type", "fare_amount", "tip_amount")))
     rate = F.when(F.col("tip_amount").isNotNull() & (F.col("fare_amount") > 0),
                   F.col("tip_amount") / F.col("fare_amount"))
     rows = cur.select(standard_payment_type(F.col("payment_type")).alias("ptype"),
@@ -184,7 +187,9 @@ def tip_rate_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def trip_derived_measures(spark: SparkSession, base: str) -> DataFrame:
     """Duration, speed and fare per km of plausible current completed trips."""
-    cur = completed(current_trips(Tables(spark, base).trips))
+    cur = completed(current_trips(Tables(spark, base).trips.select(
+        "trip_id", "updated_at", "trip_status", "pickup_ts", "dropoff_ts", "distance_km", "payment_type",
+        "fare_amount", "tip_amount", "passenger_count")))
     duration = minutes_between(F.col("pickup_ts"), F.col("dropoff_ts"))
     ptype = F.lower(F.trim("payment_type"))
     kept = (cur.withColumn("duration_min", duration)

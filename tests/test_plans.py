@@ -29,3 +29,10 @@ def test_change_feed_reads_changed_partitions_only(spark, sf001):
     store, before, after = lakehouse._store_before_and_after_last_day(spark, t)
     changed = store.changed_partitions(before, after)
     assert 0 < len(changed) < len(store.manifest(after)["partitions"])
+
+
+@pytest.mark.parametrize("job", [trip_reports.zone_hour_stats, trip_reports.tip_rate_stats,
+                                 trip_reports.trip_derived_measures], ids=lambda j: j.__name__)
+def test_reports_read_only_their_columns(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "ReadSchema" in plan and "source_file" not in plan and "tolls_amount" not in plan
