@@ -45,9 +45,10 @@ def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return found[0], found[1]
 
 
-def _hash_block(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(data: np.ndarray, breaks: np.ndarray,
+                separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First bytes and hashes of the words in ``data``; a word also ends at each break."""
-    visible = ~IS_SPACE[data]
+    visible = ~separators[data]
     joined = visible[1:] & visible[:-1]
     joined[breaks[(breaks > 0) & (breaks < len(data))] - 1] = False
     first = np.flatnonzero(visible & np.r_[True, ~joined])
@@ -61,11 +62,11 @@ def _hash_block(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.nd
     return first, mix((total[last] - before) * down[first])
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in a row, and the n + 1 bounds of each text's words.
 
-    Words are runs of characters other than space, tab and line breaks, with
-    A-Z in lower case.  Long texts are worked through in blocks that end
+    Words are runs of bytes other than ``separators`` (flags by byte; spaces, tabs
+    and line breaks unless given), with A-Z in lower case.  Long texts are worked through in blocks that end
     between words.  Null texts have no words.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -79,7 +80,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         stop = min(begin + BLOCK_BYTES, end)
         reach = BLOCK_BYTES
         while stop < end:
-            spaces = np.flatnonzero(IS_SPACE[data[begin:stop]])
+            spaces = np.flatnonzero(separators[data[begin:stop]])
             bounds = offsets[np.searchsorted(offsets, stop, side="right") - 1]
             cut = max(int(bounds), begin + int(spaces[-1]) + 1 if len(spaces) else 0)
             if cut > begin:
@@ -88,7 +89,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             reach *= 2
             stop = min(begin + reach, end)
         inside = offsets[np.searchsorted(offsets, begin):np.searchsorted(offsets, stop)]
-        first, values = _hash_block(data[begin:stop], inside - begin)
+        first, values = _hash_block(data[begin:stop], inside - begin, separators)
         starts.append(first + begin)
         hashes.append(values)
         begin = stop
