@@ -1,8 +1,9 @@
 """Counts of 64-bit hashes in a fixed number of buckets, over a whole table.
 
-Tasks count in numpy arrays of one size and Spark adds these up slice by
-slice, so neither a task nor the driver holds more than one array, however
-large the table.  Colliding hashes share a bucket: counts are never too low.
+Tasks count in numpy arrays of one size and send only the buckets they filled,
+which Spark adds up slice by slice.  So neither a task nor the driver holds more
+than one array, however large the table, and small tasks send little.  Colliding
+hashes share a bucket: counts are never too low.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from ridelake.llm.word_arrays import cut_batches
 
-SLICES = 64
+SLICE_BITS = 16  # the place of a bucket in its slice takes two bytes
 
 
 def bucket_of(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -31,23 +32,26 @@ def count_buckets(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterato
             found = [h for h in hashes_of(batch) if len(h)]
             if found:
                 np.add.at(counts, bucket_of(np.concatenate(found), bits), np.uint32(1))
-        if counts.any():
-            yield pa.record_batch({"slice": pa.array(range(SLICES), pa.int32()),
-                                   "counts": [s.tobytes() for s in np.split(counts, SLICES)]})
+        for number, part in enumerate(counts.reshape(-1, 1 << min(bits, SLICE_BITS))):
+            places = np.flatnonzero(part)
+            if len(places):
+                yield pa.record_batch({"slice": pa.array([number], pa.int32()),
+                                       "places": [places.astype(np.uint16).tobytes()],
+                                       "counts": [part[places].tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                more = np.frombuffer(counts, dtype=np.uint32)
-                total[part] = total[part] + more if part in total else more
-        if total:
-            yield pa.record_batch({"slice": pa.array(total, pa.int32()),
-                                   "counts": [v.tobytes() for v in total.values()]})
-
-    schema = "slice int, counts binary"
-    summed = rows.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()
-    result = np.zeros((SLICES, (1 << bits) // SLICES), dtype=np.uint32)
+            for number, places, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if number not in total:
+                    total[number] = np.zeros(1 << min(bits, SLICE_BITS), dtype=np.uint32)
+                total[number][np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.uint32)
+        for number, counts in total.items():
+            yield pa.record_batch({"slice": pa.array([number], pa.int32()), "counts": [counts.tobytes()]})
+
+    summed = (rows.mapInArrow(count, "slice int, places binary, counts binary").repartition("slice")
+              .mapInArrow(add, "slice int, counts binary").collect())
+    result = np.zeros(1 << bits, dtype=np.uint32).reshape(-1, 1 << min(bits, SLICE_BITS))
     for row in summed:
         result[row["slice"]] = np.frombuffer(row["counts"], dtype=np.uint32)
     return result.ravel()

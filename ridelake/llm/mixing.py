@@ -3,8 +3,8 @@
 The table is summed up to cells, one for each combination of the three.
 Iterative proportional fitting then rakes the cells' token weights: one
 marginal after the other is scaled to its targets until all of them hold.  A
-cell's weight over its tokens is the probability with which its documents are
-drawn.  All steps are DataFrame expressions; only cells are ever raked, so a
+cell's weight over its tokens tells how often its documents are drawn: below one
+it is a probability, and documents of scarce groups may be drawn several times.  All steps are DataFrame expressions; only cells are ever raked, so a
 source with a third of all documents costs no more than any other.
 """
 
@@ -28,7 +28,7 @@ def text_topic(text: Column) -> Column:
     """A rough topic from the form of a text."""
     return (F.when(text.rlike(r"(?i)\b(licen[cs]e|copyright|warranty)\b"), "notice")
             .when(text.contains(" | "), "table")
-            .when(text.rlike(r"[\w.+-]+@[\w-]+\.\w|https?://"), "contact").otherwise("prose"))
+            .when(text.rlike(r"[\w.+-]@[\w-]++\.\w|https?://"), "contact").otherwise("prose"))
 
 
 def flattened_targets(cells: DataFrame, marginal: str, power: float) -> DataFrame:
@@ -43,9 +43,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], kept: float = TOKENS_K
 
     ``cells`` has ``tokens`` and the marginals' columns; each target has its
     marginal's column and ``share``.  The weights add up to ``kept`` of all
-    tokens, and no cell gets more than its tokens.  Fitting ends when every
-    marginal is within ``TOLERANCE`` of its targets (as a share of all), or,
-    where full cells stand in the way, when a round no longer helps.
+    tokens; a scarce cell may weigh more than its tokens.  Fitting ends when every
+    marginal is within ``TOLERANCE`` of its targets (as a share of all), or when
+    a round no longer helps: then the cells hold no mixture that meets them all.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     state = cells.withColumn("weight", F.col("tokens") * kept)
@@ -58,14 +58,14 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], kept: float = TOKENS_K
             for name in targets:
                 held = F.sum("weight").over(Window.partitionBy(name))
                 wanted = F.coalesce(f"{name}_share", F.lit(0.0)) * total * kept
-                state = state.withColumn("weight", F.least(F.col("tokens").cast("double"), F.coalesce(
-                    F.col("weight") * F.try_divide(wanted, held), F.lit(0.0))))
+                state = state.withColumn("weight", F.coalesce(
+                    F.col("weight") * F.try_divide(wanted, held), F.lit(0.0)))
         state = checkpointed(state.withColumns({
             f"{name}_held": F.sum("weight").over(Window.partitionBy(name)) for name in targets}))
         off = state.agg(F.max(F.greatest(*[F.lit(0.0)] + [F.abs(
             F.col(f"{name}_held") / (total * kept) - F.coalesce(f"{name}_share", F.lit(0.0)))
             for name in targets]))).first()[0]
-        if off < TOLERANCE or (off_before is not None and off > 0.9 * off_before):
+        if off < TOLERANCE or (off_before is not None and off > 0.99 * off_before):
             break
         off_before = off
     return state.select(*targets, "tokens", "weight")
@@ -73,12 +73,13 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], kept: float = TOKENS_K
 
 def draw_documents(docs: DataFrame, kept: float = TOKENS_KEPT, power: float = FLATTENING,
                    seed: int = 11) -> DataFrame:
-    """Every document with its topic, tokens, probability and whether it is drawn.
+    """Every document with its topic, tokens, and how often it is drawn.
 
     Returns the columns of ``docs`` in a struct ``document``, beside source,
-    lang, topic, tokens (words), probability and drawn.  The draw depends on
-    doc_id, text and ``seed`` alone.  A missing source or language is a group
-    of its own; documents without words are always drawn.  An empty table
+    lang, topic, tokens (words), rate and draws.  A document is drawn as often as
+    the whole part of its rate says, and once more with its fraction as
+    probability.  The draw depends on doc_id, text and ``seed`` alone.  A missing source or language is a group
+    of its own; documents without words are drawn once.  An empty table
     gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
@@ -90,17 +91,18 @@ def draw_documents(docs: DataFrame, kept: float = TOKENS_KEPT, power: float = FL
     sized.groupBy(*MARGINALS).agg(F.sum("tokens").alias("tokens")).write.parquet(f"{path}/cells")
     cells = docs.sparkSession.read.parquet(f"{path}/cells")
     raked = rake(cells, {name: flattened_targets(cells, name, power) for name in MARGINALS}, kept)
-    (raked.select(*MARGINALS, F.coalesce(F.try_divide("weight", "tokens"), F.lit(1.0))
-                  .alias("probability")).write.parquet(f"{path}/probabilities"))
+    (raked.select(*MARGINALS, F.coalesce(F.try_divide("weight", "tokens"), F.lit(1.0)).alias("rate"))
+     .write.parquet(f"{path}/rates"))
     # Read from files, so that Spark knows the size and picks the join by it.
-    probabilities = docs.sparkSession.read.parquet(f"{path}/probabilities")
+    rates = docs.sparkSession.read.parquet(f"{path}/rates")
     chance = F.pmod(F.xxhash64("document.doc_id", "document.text", F.lit(seed)),
                     F.lit(1 << 52)) / float(1 << 52)
-    return (sized.join(probabilities, list(MARGINALS))
-            .withColumn("drawn", (F.col("tokens") == 0) | (chance < F.col("probability"))))
+    draws = F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")
+    return (sized.join(rates, list(MARGINALS))
+            .withColumn("draws", F.when(F.col("tokens") == 0, 1).otherwise(draws).cast("int")))
 
 
 def document_mixture(spark: SparkSession, base: str) -> DataFrame:
-    """Sampling probabilities and the draw of all documents."""
+    """Sampling rates and the draw of all documents."""
     drawn = draw_documents(spark.read.parquet(table_path(base, "documents")))
-    return drawn.select("document.doc_id", *MARGINALS, "tokens", "probability", "drawn")
+    return drawn.select("document.doc_id", *MARGINALS, "tokens", "rate", "draws")

@@ -93,7 +93,7 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
         content = stream.read(int(length))
         if len(content) < int(length):
             raise ValueError(f"record of {url} is cut off: {len(content)} of {length} bytes")
-        if url.startswith("filedesc://"):
+        if fields is None:
             fields = HEADER_FIELDS[content.split(b" ", 1)[0].decode()]
         yield ArcRecord(url, ip, date, mime, content)
         line = read_line(stream)
@@ -114,7 +114,7 @@ def warc_record(arc: str, number: int, record: ArcRecord, refers_to: str | None)
     fields = {"WARC-Record-ID": record_id(arc, number),
               "WARC-Date": f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"}
     content = record.content
-    if record.url.startswith("filedesc://"):
+    if number == 0:
         fields |= {"WARC-Type": "warcinfo", "WARC-Filename": arc.rsplit("/", 1)[-1],
                    "Content-Type": "application/warc-fields"}
         content = b"description: converted from ARC\r\n"
@@ -259,6 +259,7 @@ def archived_pages(arcs: DataFrame, folder: str, id_field: str = "X-Page-Id") ->
     targets = (pages.join(pages.select(F.col("refers_to").alias("record_id")).distinct(),
                           "record_id", "left_semi")
                .select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page")))
-    return (pages.join(targets, "refers_to", "left")
-            .select("page_id", "payload_bytes", "payload_digest", "record_type",
-                    F.col("first_page").alias("refers_to")))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type"]
+    revisits = pages.join(targets, "refers_to").select(*columns, F.col("first_page").alias("refers_to"))
+    others = pages.filter("refers_to IS NULL").select(*columns, F.lit(None).cast("long").alias("refers_to"))
+    return others.unionByName(revisits)

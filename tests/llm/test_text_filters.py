@@ -94,13 +94,58 @@ def test_mixture_raises_small_groups(spark):
     drawn = draw_documents(spark.createDataFrame(rows, DOCS), kept=0.5, power=0.5).cache()
     assert drawn.count() == len(rows) and drawn.select("document.*").columns == [c.split()[0] for c in DOCS.split(", ")]
     share = {r.source: (r.kept, r.expected) for r in drawn.groupBy("source").agg(
-        F.avg(F.col("drawn").cast("int")).alias("kept"), F.avg("probability").alias("expected")).collect()}
+        F.avg("draws").alias("kept"), F.avg("rate").alias("expected")).collect()}
     assert share["big"][0] < share["s0"][0] and abs(share["big"][0] - share["big"][1]) < 0.08
-    total = drawn.agg(F.sum(F.col("tokens") * F.col("probability")) / F.sum("tokens")).first()[0]
+    total = drawn.agg(F.sum(F.col("tokens") * F.col("rate")) / F.sum("tokens")).first()[0]
     assert total == pytest.approx(0.5, abs=0.02)
     assert draw_documents(spark.createDataFrame([], DOCS)).select(*MARGINALS).count() == 0
 
 
+def fitted(tokens, kept, power):
+    """Iterative proportional fitting of a dense table of tokens, by NumPy."""
+    weight = tokens * kept
+    axes = range(tokens.ndim)
+    targets = [tokens.sum(tuple(b for b in axes if b != a), keepdims=True) ** power for a in axes]
+    for _ in range(200):
+        for a, target in zip(axes, targets):
+            held = weight.sum(tuple(b for b in axes if b != a), keepdims=True)
+            weight = weight * target / target.sum() * tokens.sum() * kept / held
+    return weight
+
+
+def test_mixture_meets_targets_and_equals_plain_fit(spark):
+    """One group is so scarce that its target takes more tokens than it has."""
+    rng = random.Random(9)
+    values = {"source": ["web", "book", "scarce"], "lang": ["en", "de"], "topic": ["prose", "table"]}
+    rows = []
+    for i in range(4000):
+        source = rng.choices(values["source"], [80, 19, 1])[0]
+        text = " | ".join(words(rng, 8).split("the ")) if rng.random() < 0.2 else words(rng, 15)
+        rows.append((i, text, rng.choices(values["lang"], [9, 1])[0], source, "x"))
+    drawn = draw_documents(spark.createDataFrame(rows, DOCS), kept=0.8, power=0.6).toPandas()
+    tokens, wanted = np.zeros((3, 2, 2)), np.zeros((3, 2, 2))
+    place = lambda r: tuple(values[m].index(getattr(r, m)) for m in MARGINALS)
+    for row in drawn.itertuples():
+        tokens[place(row)] += row.tokens
+        wanted[place(row)] += row.tokens * row.rate
+    assert wanted / wanted.sum() == pytest.approx(fitted(tokens, 0.8, 0.6) / wanted.sum(), abs=0.004)
+    assert drawn.draws.max() > 1
+    taken = drawn.assign(taken=drawn.tokens * drawn.draws)
+    for name in MARGINALS:
+        power = taken.groupby(name).tokens.sum() ** 0.6
+        shares = taken.groupby(name).taken.sum() / taken.taken.sum()
+        assert (shares - power / power.sum()).abs().max() < 0.03
+
+
+def test_topic_of_long_unbroken_text(spark):
+    """A run of two million digits takes no longer than any other text of its length."""
+    rows = [(1, "7" * 2_000_000, "en", "s", "x"), (2, "write to a.b-c@example.org", "en", "s", "x"),
+            (3, "a@b c", "en", "s", "x"), (4, "@" * 300_000 + "a@" * 300_000, "en", "s", "x")]
+    topics = {r.doc_id: r.topic for r in draw_documents(spark.createDataFrame(rows, DOCS)).select(
+        "document.doc_id", "topic").collect()}
+    assert topics == {1: "prose", 2: "contact", 3: "prose", 4: "prose"}
+
+
 def test_fingerprints(spark):
     rng = random.Random(8)
     base = [words(rng, 200) for _ in range(6)]

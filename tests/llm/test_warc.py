@@ -40,6 +40,13 @@ def test_round_trip_with_revisits(spark, tmp_path):
                        "revisit" if n in first else "response", first.get(n)) for n, html in pages.items()}
 
 
+def test_only_the_first_record_is_a_version_block(spark, tmp_path):
+    html = page(1, b"x")
+    (tmp_path / "a.arc").write_bytes(arc_file(2, [("filedesc://b.arc", *html[1:]), page(2, b"y")]))
+    found = archived_pages(spark.createDataFrame([(f"{tmp_path}/a.arc",)], "arc string"), f"{tmp_path}/out")
+    assert sorted((r.page_id, r.record_type) for r in found.collect()) == [(1, "response"), (2, "response")]
+
+
 def test_records_without_http_become_resources(spark, tmp_path):
     (tmp_path / "dns.arc").write_bytes(arc_file(1, [("dns:a.example", "text/dns", b"a.example. 1 IN A 192.0.2.7\n")]))
     warcs = convert_archives(spark.createDataFrame([(f"{tmp_path}/dns.arc",)], "arc string"), f"{tmp_path}/out")
