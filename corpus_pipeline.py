@@ -9,6 +9,7 @@ documents they were given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.llm.decontamination import find_leaks
 from ridelake.llm.mixing import draw_documents
@@ -46,8 +47,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics follow their target weights."""
-    return draw_documents(docs).filter("drawn").select("document.*")
+    """Draw documents so that sources, languages and topics follow their target weights.
+
+    Documents of scarce groups may be drawn, and so kept, several times.
+    """
+    drawn = draw_documents(docs).withColumn("draw", F.explode(F.array_repeat(F.lit(0), F.col("draws"))))
+    return drawn.select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
