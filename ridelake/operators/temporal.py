@@ -8,6 +8,8 @@
   same key, by exploding intervals into the fixed time buckets they cover
   and equi-joining on (key, bucket) before the exact range filter; Spark
   never falls back to a nested-loop join.
+* ``overlapping_pairs``: pairs of intervals of one key that overlap.
+* ``totals_before``: sums over all earlier rows of a key.
 * ``merge_intervals``: union of possibly overlapping intervals per key.
 """
 
@@ -81,6 +83,55 @@ def interval_bucket_join(points: DataFrame, intervals: DataFrame, key: str, poin
         .drop("_bucket")
 
 
+def overlapping_pairs(intervals: DataFrame, key: str, id_col: str, start: str,
+                      end: str) -> DataFrame:
+    """Pairs of [start, end) intervals of one key that overlap, each pair once.
+
+    Two intervals overlap exactly when one starts inside the other, so starts
+    are matched as points with the intervals of the same hour.  Returns ``key``,
+    ``a`` (the smaller id), ``b``, ``overlap_start`` and ``overlap_end``.
+    Intervals without a key, a start or an end, and empty ones, overlap nothing.
+    """
+    spans = intervals.filter(F.col(key).isNotNull() & (F.col(start) < F.col(end)))
+    points = spans.select(key, F.col(id_col).alias("_id"), F.col(start).alias("_from"),
+                          F.col(end).alias("_to"))
+    inside = interval_bucket_join(points, spans.select(key, id_col, start, end), key, "_from",
+                                  start, end)
+    other, mine = F.col(id_col), F.col("_id")
+    # Of two that start together, only the one with the larger id looks for the other.
+    once = (F.col("_from") > F.col(start)) | (mine > other)
+    return (inside.filter((F.col("_from") < F.col(end)) & (mine != other) & once)
+            .select(key, F.least(mine, other).alias("a"), F.greatest(mine, other).alias("b"),
+                    F.col("_from").alias("overlap_start"),
+                    F.least(F.col("_to"), F.col(end)).alias("overlap_end")))
+
+
+def totals_before(events: DataFrame, key: str, ts: str, sums: list[str],
+                  latest: str) -> DataFrame:
+    """Sum ``sums`` over the rows of the same key with a smaller ``ts``, for every row.
+
+    The sums replace the columns (0 without earlier rows), and ``latest``
+    becomes its own maximum over them.  Rows are summed within their day and
+    days are summed over the key, so a key with a third of all rows is dealt
+    out by its days.  Rows with equal ``ts`` don't count each other.
+    """
+    dated = events.withColumn("_day", F.to_date(ts))
+    partials = [F.sum(c).alias(c) for c in sums] + [F.max(latest).alias(latest)]
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = dated.groupBy(key, "_day").agg(*partials).select(
+        key, "_day", *[F.sum(c).over(earlier).alias(f"_{c}") for c in sums],
+        F.max(latest).over(earlier).alias("_latest"))
+    within = (Window.partitionBy(key, "_day").orderBy(F.unix_micros(ts))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    so_far = dated.withColumns({c: F.sum(c).over(within) for c in sums}
+                               | {latest: F.max(latest).over(within)})
+    nothing = F.lit(0)
+    return (so_far.join(before, [key, "_day"])
+            .withColumns({c: F.coalesce(c, nothing) + F.coalesce(f"_{c}", nothing) for c in sums}
+                         | {latest: F.coalesce(latest, "_latest")})
+            .drop("_day", "_latest", *[f"_{c}" for c in sums]))
+
+
 def merge_intervals(df: DataFrame, key: str, start: str = "start", end: str = "end") -> DataFrame:
     """Union of [start, end) intervals per key as disjoint (key, start, end) rows."""
     w = Window.partitionBy(key).orderBy(start, end)

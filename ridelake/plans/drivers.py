@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.temporal import overlapping_pairs
 from ridelake.operators.versions import latest_by
-from ridelake.plans.silver import current_trips, silver_trips
+from ridelake.plans.silver import SILVER_TRIPS_SQL, current_trips, silver_trips
 from ridelake.plans.trip_reports import completed, driver_daily_frame
 from ridelake.session import run_dir
 from ridelake.sources.tables import Tables
@@ -140,6 +141,16 @@ def inactive_driver_alerts(spark: SparkSession, base: str, idle_days: int = 14)
             .select("driver_id", "last_trip_ts", idle.cast("int").alias("days_idle")))
 
 
+def driver_trip_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of completed trips that one driver can't both have driven, as they overlap in time."""
+    t = Tables(spark, base)
+    done = completed(silver_trips(t.trips, t.zones, ["driver_id", "pickup_ts", "dropoff_ts"]))
+    minutes = (F.unix_micros("overlap_end") - F.unix_micros("overlap_start")) / 60e6
+    return (overlapping_pairs(done, "driver_id", "trip_id", "pickup_ts", "dropoff_ts")
+            .select("driver_id", F.col("a").alias("trip_a"), F.col("b").alias("trip_b"), "overlap_start",
+                    "overlap_end", minutes.alias("overlap_min")))
+
+
 def driver_monthly_rank(spark: SparkSession, base: str) -> DataFrame:
     """Rank drivers by monthly gross within their home borough, ties shared.
 
@@ -320,3 +331,16 @@ SELECT driver_id, month, home_borough, gross,
        percent_rank() OVER w AS pct
 FROM r WINDOW w AS (PARTITION BY home_borough, month ORDER BY gross DESC)
 """
+
+
+# Reference SQL: every pair of a driver's completed silver trips, compared directly.
+DRIVER_TRIP_OVERLAPS_SQL = f"""
+WITH silver AS ({SILVER_TRIPS_SQL}),
+done AS (SELECT * FROM silver WHERE trip_status = 'completed' AND dropoff_ts > pickup_ts)
+SELECT a.driver_id, a.trip_id AS trip_a, b.trip_id AS trip_b,
+       greatest(a.pickup_ts, b.pickup_ts) AS overlap_start, least(a.dropoff_ts, b.dropoff_ts) AS overlap_end,
+       (epoch_us(least(a.dropoff_ts, b.dropoff_ts)) - epoch_us(greatest(a.pickup_ts, b.pickup_ts))) / 60e6
+         AS overlap_min
+FROM done a JOIN done b ON a.driver_id = b.driver_id AND a.trip_id < b.trip_id
+ AND a.pickup_ts < b.dropoff_ts AND b.pickup_ts < a.dropoff_ts
+"""

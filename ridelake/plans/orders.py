@@ -1,13 +1,53 @@
-"""Revenue reporting over the order, line item and customer tables."""
+"""Revenue and market-basket reports over the order, line item, part and customer tables."""
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.sources.tables import Tables
 
 
+# Sets of brands are listed from one order in so many on.
+ORDERS_PER_SET = 500
+
+
+def frequent_sets(baskets: DataFrame, orders_per_set: int) -> DataFrame:
+    """Every set of items contained in at least one of ``orders_per_set`` baskets.
+
+    ``baskets`` has one array ``items`` of distinct values per basket.  Sets of
+    any size are found by FP-growth, which deals the baskets out by item and
+    mines each share apart.  Returns items (sorted), n (baskets that hold them
+    all), support and lift: support over what independent items would have.
+    """
+    total = baskets.count()
+    least = -(-total // orders_per_set)
+    # Half a basket below the bound, so that rounding can't move it.
+    growth = FPGrowth(itemsCol="items", minSupport=max(least - 0.5, 0) / max(total, 1))
+    found = (growth.fit(baskets).freqItemsets
+             .select(F.array_sort("items").alias("items"), F.col("freq").alias("n")))
+    support = F.col("n") / F.lit(max(total, 1))
+    # Few items are frequent: at most orders_per_set times the mean size of a basket.
+    single = found.filter(F.size("items") == 1).agg(F.map_from_entries(F.collect_list(
+        F.struct(F.col("items")[0], support))).alias("single"))
+    expected = F.aggregate("items", F.lit(1.0), lambda p, item: p * F.col("single")[item])
+    return found.join(F.broadcast(single)).select(
+        "items", "n", support.alias("support"),
+        F.when(F.size("items") == 1, 1.0).otherwise(support / expected).alias("lift"))
+
+
+def brand_baskets(spark: SparkSession, base: str) -> DataFrame:
+    """Sets of brands bought together in at least 0.2 % of the orders, with their lift."""
+    t = Tables(spark, base)
+    brands = t.part.filter("p_brand IS NOT NULL").select("p_partkey", "p_brand")
+    baskets = (t.lineitem.select("l_orderkey", "l_partkey")
+               .join(brands, F.col("l_partkey") == F.col("p_partkey"))
+               .groupBy("l_orderkey").agg(F.collect_set("p_brand").alias("items")).select("items"))
+    return frequent_sets(baskets, ORDERS_PER_SET).select(
+        F.col("items").alias("brands"), F.col("n").alias("n_orders"), "support", "lift")
+
+
 def revenue_by_region_year(spark: SparkSession, base: str) -> DataFrame:
     """Line count and discounted revenue per customer region and order year.
 

@@ -20,6 +20,10 @@ from ridelake.sources.tables import TRIP_COLUMNS, Tables
 PAYMENT_TYPES = ["card", "cash", "wallet"]
 
 SILVER_COLUMNS = [c for c in TRIP_COLUMNS if c not in ("published_at", "source_file")]
+# What picks the current version of a trip and checks it.
+CHECKED_COLUMNS = ["trip_id", "updated_at", "pickup_ts", "dropoff_ts", "pickup_zone", "dropoff_zone",
+                   "distance_km", "fare_amount", "trip_status"]
+
 
 def current_trips(trips: DataFrame) -> DataFrame:
     """Per trip_id, the published version with the largest updated_at."""
@@ -60,17 +64,22 @@ def with_reasons(trips: DataFrame, zones: DataFrame) -> DataFrame:
             .drop("_pz", "_pz_known", "_dz", "_dz_known"))
 
 
-def standardize(current: DataFrame) -> DataFrame:
+def standardize(current: DataFrame, columns: list[str] = SILVER_COLUMNS) -> DataFrame:
     """Silver projection of valid rows: payment_type standardized."""
-    return (current
-            .withColumn("payment_type", standard_payment_type(F.col("payment_type")))
-            .select(*SILVER_COLUMNS))
+    return current.select(*[standard_payment_type(F.col(c)).alias(c) if c == "payment_type" else c
+                            for c in columns])
 
 
-def silver_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Current, valid, standardized trips (the silver trip table)."""
-    checked = with_reasons(current_trips(trips), zones)
-    return standardize(checked.filter(F.size("reasons") == 0))
+def silver_trips(trips: DataFrame, zones: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current, valid, standardized trips (the silver trip table).
+
+    With ``columns``, the result has only trip_id, trip_status and these, and
+    only they and what validation needs are read and shuffled.
+    """
+    wanted = SILVER_COLUMNS if columns is None else ["trip_id", "trip_status", *columns]
+    needed = [c for c in TRIP_COLUMNS if c in {*wanted, *CHECKED_COLUMNS}]
+    checked = with_reasons(current_trips(trips.select(*needed)), zones).filter(F.size("reasons") == 0)
+    return standardize(checked, [c for c in SILVER_COLUMNS if c in wanted])
 
 
 def quarantined_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ CASES = [
     (dr.inactive_driver_alerts, dr.INACTIVE_DRIVER_ALERTS_SQL),
     (dr.driver_running_earnings, dr.DRIVER_RUNNING_EARNINGS_SQL),
     (dr.driver_monthly_rank, dr.DRIVER_MONTHLY_RANK_SQL),
+    (dr.driver_trip_overlaps, dr.DRIVER_TRIP_OVERLAPS_SQL),
 ]
 
 
