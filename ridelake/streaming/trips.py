@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.plans.lakehouse import merge_trip_batch, quarantine_view, silver_view, trip_store
+from ridelake.plans.lakehouse import (gold_store, gold_view, merge_trip_batch, quarantine_batch, refresh_gold,
+                                      silver_view, trip_store)
 from ridelake.session import run_dir
+from ridelake.sources.snapshots import SnapshotTable
 from ridelake.sources.tables import SCHEMAS, Tables
 from ridelake.streaming.common import file_stream, run_until_caught_up
 
@@ -56,9 +60,13 @@ def trip_payment_stream_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def silver_stream(spark: SparkSession, source_dir: str, root: str, zones: DataFrame,
-                  glob: str | None = None, max_files: int | None = None) -> DataFrame:
+                  glob: str | None = None, max_files: int | None = None,
+                  merged: Callable[[SnapshotTable], object] | None = None) -> DataFrame:
     """Merge each micro-batch of published trips into the trip store.
 
+    Invalid versions go to the quarantine table under their batch's id.
+    ``merged`` is called with the store after every batch.
+
     The merge is idempotent (newest updated_at wins, equal or older records
     change nothing), so a batch applied again after a restart, even one
     that was written but not yet recorded in the checkpoint, leaves the
@@ -70,14 +78,36 @@ def silver_stream(spark: SparkSession, source_dir: str, root: str, zones: DataFr
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_trip_batch(store, batch)
+        quarantine_batch(batch, zones, f"{root}/quarantine/batch_id={batch_id}")
+        if merged:
+            merged(store)
 
     trips = file_stream(spark, "trips", source_dir, glob, max_files)
     run_until_caught_up(trips.writeStream.option("checkpointLocation", f"{root}/checkpoint")
                         .foreachBatch(merge), "trips_silver")
-    quarantine_view(store.read(), zones).write.mode("overwrite").parquet(f"{root}/quarantine")
     return silver_view(store.read(), zones)
 
 
+def gold_stream(spark: SparkSession, source_dir: str, root: str, zones: DataFrame,
+                glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Keep the zone daily gold table current while trips stream into the store.
+
+    After each micro-batch only the gold rows that its row changes touch are
+    updated.  A batch that runs again, whether or not gold had been written,
+    counts nothing twice.
+    """
+    gold = gold_store(spark, f"{root}/gold")
+    silver_stream(spark, source_dir, root, zones, glob, max_files,
+                  merged=lambda store: refresh_gold(gold, store, zones))
+    return gold_view(gold, zones)
+
+
+def trips_gold_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the trips of ``base`` into silver and gold; return gold."""
+    zones = Tables(spark, base).zones
+    return gold_stream(spark, base, run_dir(spark, "trips_gold_stream"), zones, glob="trips.parquet")
+
+
 def trips_silver_stream(spark: SparkSession, base: str) -> DataFrame:
     """Run the bronze-to-silver trip flow as a stream over ``base``; return silver."""
     zones = Tables(spark, base).zones

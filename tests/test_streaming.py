@@ -4,10 +4,11 @@ import os
 import shutil
 
 import duckdb
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ridelake.plans import silver
+from ridelake.plans import lakehouse, silver, trip_reports
 from ridelake.session import run_dir
 from ridelake.sources.tables import PING_COLUMNS, TRIP_COLUMNS, Tables, read_table
 from ridelake.streaming import pings as sp
@@ -139,3 +140,36 @@ def test_silver_stream_equals_silver_build(spark, sf001):
         spark, "trips", "published_at", sf001,
         lambda land: st.silver_stream(spark, land, root, zones, max_files=1))
     assert_matches_sql(out, silver.SILVER_TRIPS_SQL, sf001)
+
+
+@pytest.mark.parametrize("fails", [None, "before", "after"])
+def test_gold_stream_survives_a_stop_in_any_place(spark, odd, monkeypatch, fails):
+    """The stream stops once, before or after gold is written but with its batch unrecorded."""
+    zones = Tables(spark, odd).zones
+    root = run_dir(spark, "gold_stream_test")
+    calls = []
+
+    def refresh(gold, store, zones):
+        calls.append(1)
+        if fails == "before" and len(calls) == 2:
+            raise RuntimeError("stopped")
+        version = lakehouse.refresh_gold(gold, store, zones)
+        if fails == "after" and len(calls) == 2:
+            raise RuntimeError("stopped")
+        return version
+
+    monkeypatch.setattr(st, "refresh_gold", refresh)
+
+    def run(land):
+        try:
+            return st.gold_stream(spark, land, root, zones, max_files=1)
+        except Exception:
+            assert fails and len(calls) == 2
+            return st.gold_stream(spark, land, root, zones, max_files=1)
+
+    gold = _landing_with_restart(spark, "trips", "published_at", odd, run)
+    expected = trip_reports.zone_daily_frame(silver.silver(spark, odd), zones)
+    assert spark_rows(gold) == spark_rows(expected, gold.columns)
+    quarantined = spark.read.parquet(f"{root}/quarantine")
+    assert silver.quarantined_trips(Tables(spark, odd).trips, zones).select("trip_id", "updated_at").exceptAll(
+        quarantined.select("trip_id", "updated_at")).isEmpty()
