@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.temporal import overlapping_pairs
 from ridelake.operators.versions import latest_by
 from ridelake.plans.silver import SILVER_TRIPS_SQL, current_trips, silver_trips
-from ridelake.plans.trip_reports import completed, driver_daily_frame
+from ridelake.plans.trip_reports import EARNING_COLUMNS, completed, driver_daily_frame
 from ridelake.session import run_dir
 from ridelake.sources.tables import Tables
 
@@ -160,7 +160,7 @@ def driver_monthly_rank(spark: SparkSession, base: str) -> DataFrame:
     grow with the number of drivers, a dimension, not with trips.
     """
     t = Tables(spark, base)
-    monthly = (driver_daily_frame(silver_trips(t.trips, t.zones))
+    monthly = (driver_daily_frame(silver_trips(t.trips, t.zones, EARNING_COLUMNS))
                .groupBy("driver_id", F.trunc("work_date", "month").alias("month"))
                .agg(F.round(F.sum("gross"), 2).alias("gross")))
     zones = (t.zones.select(F.col("zone_id").alias("home_zone"),
@@ -180,7 +180,8 @@ def driver_monthly_rank(spark: SparkSession, base: str) -> DataFrame:
 def driver_running_earnings(spark: SparkSession, base: str) -> DataFrame:
     """Per completed trip: the driver's running total, trailing 7 days and gap since last trip."""
     t = Tables(spark, base)
-    done = (completed(silver_trips(t.trips, t.zones))
+    columns = ["driver_id", "pickup_ts", "fare_amount", "tip_amount", "tolls_amount"]
+    done = (completed(silver_trips(t.trips, t.zones, columns))
             .filter(F.col("driver_id").isNotNull())
             .withColumn("earning", F.col("fare_amount") + F.coalesce("tip_amount", F.lit(0.0))
                         + F.col("tolls_amount"))

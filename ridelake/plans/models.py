@@ -75,7 +75,8 @@ TRIP_CUTOFF = "2026-03-15 00:00:00"
 def trip_duration_model(spark: SparkSession, base: str) -> DataFrame:
     """Predict trip minutes at booking time from route, distance and time of day."""
     t = Tables(spark, base)
-    ex = (completed(silver_trips(t.trips, t.zones))
+    columns = ["pickup_ts", "dropoff_ts", "distance_km", "pickup_zone", "dropoff_zone"]
+    ex = (completed(silver_trips(t.trips, t.zones, columns))
           .filter((F.col("dropoff_ts") > F.col("pickup_ts"))
                   & (F.col("distance_km") > 0) & (F.col("distance_km") <= 500))
           .withColumn("label", minutes_between(F.col("pickup_ts"), F.col("dropoff_ts"))))
@@ -106,7 +107,9 @@ def trip_duration_model(spark: SparkSession, base: str) -> DataFrame:
 def tip_propensity_model(spark: SparkSession, base: str) -> DataFrame:
     """Probability that a completed card or wallet trip is tipped."""
     t = Tables(spark, base)
-    ex = (completed(silver_trips(t.trips, t.zones))
+    columns = ["pickup_ts", "payment_type", "tip_amount", "passenger_count", "distance_km",
+               "pickup_zone", "dropoff_zone"]
+    ex = (completed(silver_trips(t.trips, t.zones, columns))
           .filter(F.col("payment_type").isin("card", "wallet") & F.col("tip_amount").isNotNull())
           .withColumn("label", (F.col("tip_amount") > 0).cast("double"))
           .withColumn("passengers", F.coalesce("passenger_count", F.lit(1)).cast("double"))

@@ -76,7 +76,8 @@ def reconcile(silver: DataFrame, payments: DataFrame, trips: DataFrame) -> DataF
 def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Write the reconciliation table of paid trips and orphan payments; return it."""
     t = Tables(spark, base)
-    result = reconcile(silver_trips(t.trips, t.zones), t.payments, t.trips)
+    columns = ["fare_amount", "tip_amount", "tolls_amount", "payment_type"]
+    result = reconcile(silver_trips(t.trips, t.zones, columns), t.payments, t.trips)
     path = run_dir(spark, "payment_reconciliation")
     result.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

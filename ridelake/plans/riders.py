@@ -65,7 +65,8 @@ def shared_contacts(spark: SparkSession, base: str) -> DataFrame:
 def rider_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     """Share of each first-trip monthly cohort that rides again in later months."""
     t = Tables(spark, base)
-    months = (completed(silver_trips(t.trips, t.zones))
+    columns = ["rider_id", "pickup_ts"]
+    months = (completed(silver_trips(t.trips, t.zones, columns))
               .filter(F.col("rider_id").isNotNull())
               .select("rider_id", F.trunc(F.to_date("pickup_ts"), "month").alias("month"))
               .distinct())

@@ -65,12 +65,17 @@ def zone_daily_frame(silver: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_daily_gold(spark: SparkSession, base: str) -> DataFrame:
     """Write the gold table of daily zone takings, partitioned by trip_date; return it."""
     t = Tables(spark, base)
-    gold = zone_daily_frame(silver_trips(t.trips, t.zones), t.zones)
+    columns = ["pickup_ts", "pickup_zone", "fare_amount", "tip_amount", "distance_km"]
+    gold = zone_daily_frame(silver_trips(t.trips, t.zones, columns), t.zones)
     path = run_dir(spark, "zone_daily_gold")
     gold.write.mode("overwrite").partitionBy("trip_date").parquet(path)
     return spark.read.parquet(path).select(*gold.columns)
 
 
+# What a driver's daily earnings are worked out from.
+EARNING_COLUMNS = ["driver_id", "pickup_ts", "dropoff_ts", "fare_amount", "tip_amount", "tolls_amount"]
+
+
 def driver_daily_frame(silver: DataFrame) -> DataFrame:
     done = completed(silver).filter(F.col("driver_id").isNotNull())
     agg = (done.groupBy("driver_id", F.to_date("pickup_ts").alias("work_date"))
@@ -90,13 +95,14 @@ def driver_daily_frame(silver: DataFrame) -> DataFrame:
 def driver_daily_earnings(spark: SparkSession, base: str) -> DataFrame:
     """Daily payout statement per driver from completed silver trips."""
     t = Tables(spark, base)
-    return driver_daily_frame(silver_trips(t.trips, t.zones))
+    return driver_daily_frame(silver_trips(t.trips, t.zones, EARNING_COLUMNS))
 
 
 def revenue_subtotals(spark: SparkSession, base: str) -> DataFrame:
     """Revenue by borough, zone and payment type with subtotals and a grand total."""
     t = Tables(spark, base)
-    done = completed(silver_trips(t.trips, t.zones))
+    columns = ["pickup_zone", "payment_type", "fare_amount", "tip_amount", "tolls_amount"]
+    done = completed(silver_trips(t.trips, t.zones, columns))
     zones = _zones(t).select(F.col("zone_id").alias("pickup_zone"), "borough")
     rows = done.join(zones, "pickup_zone").withColumn(
         "earning", F.col("fare_amount") + F.coalesce("tip_amount", F.lit(0.0))
@@ -115,7 +121,8 @@ def revenue_subtotals(spark: SparkSession, base: str) -> DataFrame:
 def payment_type_pivot(spark: SparkSession, base: str) -> DataFrame:
     """Weekly completed trips per borough with one column per payment type."""
     t = Tables(spark, base)
-    done = completed(silver_trips(t.trips, t.zones))
+    columns = ["pickup_zone", "pickup_ts", "payment_type"]
+    done = completed(silver_trips(t.trips, t.zones, columns))
     zones = _zones(t).select(F.col("zone_id").alias("pickup_zone"), "borough")
     rows = (done.join(zones, "pickup_zone")
             .withColumn("week", F.to_date(F.date_trunc("week", "pickup_ts"))))
@@ -224,7 +231,8 @@ def zone_median_fare(spark: SparkSession, base: str) -> DataFrame:
     by histogram refinement, so a hot zone is never held in one task.
     """
     t = Tables(spark, base)
-    done = completed(silver_trips(t.trips, t.zones))
+    columns = ["pickup_zone", "fare_amount", "pickup_ts", "dropoff_ts"]
+    done = completed(silver_trips(t.trips, t.zones, columns))
     rows = checkpointed(done.select("pickup_zone", "fare_amount",
                                     minutes_between(F.col("pickup_ts"), F.col("dropoff_ts"))
                                     .alias("minutes")))
@@ -261,7 +269,8 @@ def trip_calendar_parts(spark: SparkSession, base: str,
 def trip_hour_split(spark: SparkSession, base: str) -> DataFrame:
     """One row per clock hour a completed trip overlaps, minutes and fare pro rata."""
     t = Tables(spark, base)
-    done = (completed(silver_trips(t.trips, t.zones))
+    columns = ["pickup_ts", "dropoff_ts", "fare_amount"]
+    done = (completed(silver_trips(t.trips, t.zones, columns))
             .filter(F.col("dropoff_ts") > F.col("pickup_ts"))
             .select("trip_id", "pickup_ts", "dropoff_ts", "fare_amount"))
     hours = F.sequence(F.date_trunc("hour", "pickup_ts"), F.date_trunc("hour", "dropoff_ts"),
@@ -560,7 +569,8 @@ def trip_fare_audit(spark: SparkSession, base: str, tolerance: float = 0.05,
     that matches exactly one version, as a broadcast hash join.
     """
     t = Tables(spark, base)
-    done = (completed(silver_trips(t.trips, t.zones))
+    columns = ["pickup_zone", "pickup_ts", "dropoff_ts", "distance_km", "fare_amount"]
+    done = (completed(silver_trips(t.trips, t.zones, columns))
             .filter(F.col("dropoff_ts").isNotNull())
             .select("trip_id", "pickup_zone", "pickup_ts", "dropoff_ts", "distance_km",
                     "fare_amount"))

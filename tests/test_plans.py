@@ -2,7 +2,7 @@
 
 import pytest
 
-from ridelake.plans import lakehouse, pings, quality, trip_reports
+from ridelake.plans import drivers, lakehouse, pings, quality, riders, trip_reports
 
 JOBS = [pings.trip_last_ping_before, pings.pings_in_trip_window, pings.nearby_zone_pairs,
         pings.zone_supply_demand, pings.driver_utilization, trip_reports.trip_fare_audit,
@@ -36,3 +36,13 @@ def test_change_feed_reads_changed_partitions_only(spark, sf001):
 def test_reports_read_only_their_columns(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "ReadSchema" in plan and "source_file" not in plan and "tolls_amount" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    trip_reports.revenue_subtotals, trip_reports.payment_type_pivot, trip_reports.trip_hour_split,
+    trip_reports.driver_daily_earnings, trip_reports.trip_fare_audit, riders.rider_cohort_retention,
+    drivers.driver_running_earnings, drivers.driver_monthly_rank, drivers.driver_trip_overlaps,
+    pings.driver_utilization], ids=lambda j: j.__name__)
+def test_silver_reports_read_only_their_columns(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "ReadSchema" in plan and "source_file" not in plan and "congestion_fee" not in plan
