@@ -19,7 +19,7 @@ from pyspark.ml.feature import (HashingTF, OneHotEncoder, RegexTokenizer, String
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.text import nfc
@@ -224,20 +224,19 @@ def feedback_stars_model(spark: SparkSession, base: str) -> DataFrame:
 FORECAST_START = "2026-03-25 00:00:00"
 
 
-def seasonal_average_forecast(series: DataFrame, start: str, weeks: int = 4) -> DataFrame:
-    """Forecast each hour as the mean of the same hour of the week in earlier weeks.
+def seasonal_average_forecast(series: DataFrame, start: str, fading: float = 0.8) -> DataFrame:
+    """Forecast each hour as a mean of the same hour of the week in all earlier weeks.
 
-    Only hours before ``start`` are used: the series is partitioned by
-    (zone, hour of week), and each forecast hour averages the last
-    ``weeks`` training values of its partition.
+    Only hours before ``start`` are used.  Each week counts ``fading`` times as
+    much as the one after it, so the mean follows slow changes.
     """
     hw = (F.dayofweek("hour_start") * 24 + F.hour("hour_start")).alias("how")
-    train = series.filter(F.col("hour_start") < F.lit(start).cast("timestamp"))
-    recent = (train.select("zone_id", hw, "hour_start", "n_trips")
-              .withColumn("_rn", F.row_number().over(
-                  Window.partitionBy("zone_id", "how").orderBy(F.col("hour_start").desc())))
-              .filter(F.col("_rn") <= weeks)
-              .groupBy("zone_id", "how").agg(F.avg("n_trips").alias("predicted_trips")))
+    begin = F.lit(start).cast("timestamp")
+    weeks_ago = F.floor((F.unix_timestamp(begin) - F.unix_timestamp("hour_start") - 1) / 604_800)
+    recent = (series.filter(F.col("hour_start") < begin)
+              .select("zone_id", hw, "n_trips", F.pow(F.lit(fading), weeks_ago).alias("weight"))
+              .groupBy("zone_id", "how")
+              .agg((F.sum(F.col("n_trips") * F.col("weight")) / F.sum("weight")).alias("predicted_trips")))
     target = (series.filter(F.col("hour_start") >= F.lit(start).cast("timestamp"))
               .select("zone_id", "hour_start", hw))
     return (target.join(recent, ["zone_id", "how"], "left")

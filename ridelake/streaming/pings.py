@@ -136,24 +136,19 @@ def driver_speed_sliding_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 STATE_SCHEMA = ("n_pings long, first_seen timestamp, last_seen timestamp, last_ping_id long, "
-                "last_lat double, last_lon double, max_speed double, "
-                "trips array<struct<trip_id:long,seen:timestamp>>, n_trips long")
-OUTPUT_SCHEMA = ("driver_id long, n_pings long, n_trips long, first_seen timestamp, "
+                "last_lat double, last_lon double, max_speed double")
+OUTPUT_SCHEMA = ("driver_id long, n_pings long, first_seen timestamp, "
                  "last_seen timestamp, last_lat double, last_lon double, max_speed double")
-TRIP_MEMORY = pd.Timedelta(days=4)
 
 
 def _update_driver_state(key, batches, state):
     """Fold a driver's new pings into its running state and emit the state."""
     (driver_id,) = key
     if state.exists:
-        (n, first, last, last_id, lat, lon, vmax, trips, n_trips) = state.get
-        trips = {t["trip_id"] if isinstance(t, dict) else t[0]:
-                 pd.Timestamp(t["seen"] if isinstance(t, dict) else t[1]) for t in trips}
+        n, first, last, last_id, lat, lon, vmax = state.get
         first, last = pd.Timestamp(first), pd.Timestamp(last)
     else:
-        n, first, last, last_id, lat, lon, vmax, trips, n_trips = (
-            0, None, None, None, None, None, None, {}, 0)
+        n, first, last, last_id, lat, lon, vmax = 0, None, None, None, None, None, None
     for pdf in batches:
         n += len(pdf)
         ev = pd.to_datetime(pdf["event_ts"])
@@ -165,28 +160,19 @@ def _update_driver_state(key, batches, state):
         speeds = pdf["speed_kmh"].dropna()
         if len(speeds):
             vmax = float(speeds.max()) if vmax is None else max(vmax, float(speeds.max()))
-        on_trip = pdf.dropna(subset=["trip_id"]).assign(ev=ev)
-        for trip_id, seen in on_trip.groupby("trip_id")["ev"].max().items():
-            trip_id = int(trip_id)
-            if trip_id not in trips:
-                n_trips += 1
-                trips[trip_id] = seen
-            else:
-                trips[trip_id] = max(trips[trip_id], seen)
-    # Trips not seen for longer than the redelivery horizon cannot get new
-    # pings, so they leave the state and it stays bounded.
-    trips = {t: s for t, s in trips.items() if s >= last - TRIP_MEMORY}
-    state.update((n, first, last, last_id, lat, lon, vmax,
-                  [(t, s) for t, s in trips.items()], n_trips))
-    yield pd.DataFrame([{"driver_id": driver_id, "n_pings": n, "n_trips": n_trips,
-                         "first_seen": first, "last_seen": last, "last_lat": lat,
+    state.update((n, first, last, last_id, lat, lon, vmax))
+    yield pd.DataFrame([{"driver_id": driver_id, "n_pings": n, "first_seen": first, "last_seen": last, "last_lat": lat,
                          "last_lon": lon, "max_speed": vmax}])
 
 
 def driver_state_stream_run(spark: SparkSession, source_dir: str, root: str,
                             glob: str | None = None,
                             max_files: int | None = None) -> DataFrame:
-    """Running per-driver state (counts, last position, top speed) across batches."""
+    """Running per-driver state (counts, last position, top speed) across batches.
+
+    Trips are counted by a second query that writes each pair of driver and trip
+    once, however far apart its pings are: no driver's state has to list them.
+    """
     dedup_stream(spark, source_dir, f"{root}/dedup_checkpoint", f"{root}/dedup", glob, max_files)
     pings = dedup_table_stream(spark, f"{root}/dedup")
     states = (pings.groupBy("driver_id")
@@ -195,8 +181,17 @@ def driver_state_stream_run(spark: SparkSession, source_dir: str, root: str,
     run_until_caught_up(states.writeStream.outputMode("update")
                         .option("checkpointLocation", f"{root}/checkpoint")
                         .foreachBatch(changelog_writer(f"{root}/out")), "driver_state")
-    return latest_by(spark.read.parquet(f"{root}/out"), ["driver_id"], ["batch_id"]).drop(
-        "batch_id")
+    driven = (dedup_table_stream(spark, f"{root}/dedup").filter(F.col("trip_id").isNotNull())
+              .select("driver_id", "trip_id").dropDuplicates())
+    run_until_caught_up(driven.writeStream.outputMode("append")
+                        .option("checkpointLocation", f"{root}/trips_checkpoint")
+                        .foreachBatch(changelog_writer(f"{root}/trips")), "driver_trips")
+    n_trips = spark.read.parquet(f"{root}/trips").groupBy("driver_id").agg(
+        F.count("trip_id").alias("n_trips"))
+    return (latest_by(spark.read.parquet(f"{root}/out"), ["driver_id"], ["batch_id"])
+            .join(n_trips, "driver_id", "left")
+            .select("driver_id", "n_pings", F.coalesce("n_trips", F.lit(0)).alias("n_trips"),
+                    "first_seen", "last_seen", "last_lat", "last_lon", "max_speed"))
 
 
 def driver_state_stream(spark: SparkSession, base: str) -> DataFrame:

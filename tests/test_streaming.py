@@ -121,6 +121,20 @@ def test_driver_state_matches_batch(spark, sf01):
                                   "last_lat", "last_lon", "max_speed"), sql, sf01)
 
 
+def test_driver_state_remembers_trips_after_long_gaps(spark, tmp_path):
+    """Made-up pings: one trip shows up again three weeks later, in another file."""
+    land = tmp_path / "land"
+    for number, day in enumerate(["2026-01-01", "2026-01-09", "2026-01-22"]):
+        rows = spark.createDataFrame([(10 * number + i, 1, trip) for i, trip in enumerate([5, 6 + number, None])],
+                                     "ping_id long, driver_id long, trip_id long")
+        rows = rows.selectExpr("*", f"timestamp'{day} 10:00:00' AS event_ts", f"timestamp'{day} 10:00:01' AS arrival_ts",
+                               "1.0D AS lat", "2.0D AS lon", "3.0D AS speed_kmh", "'{}' AS payload")
+        rows.coalesce(1).write.parquet(f"{tmp_path}/part-{number + 1:03d}")
+        _copy_chunk(str(tmp_path), number + 1, str(land))
+    state, = sp.driver_state_stream_run(spark, str(land), f"{tmp_path}/run", max_files=1).collect()
+    assert (state.n_pings, state.n_trips) == (9, 4)
+
+
 def test_payment_join_matches_sql(spark, sf01):
     root = run_dir(spark, "payjoin_test")
     trips_land = run_dir(spark, "landing_trips_pj")
