@@ -75,27 +75,28 @@ def activity_stream(spark: SparkSession, source_dir: str, root: str, glob: str |
     """15-minute activity counts per window, closed after a 10-minute watermark.
 
     Two chained queries: the first writes each ping_id once to a
-    deduplicated table; the second aggregates that table per
-    (window, driver) with a 10-minute watermark and appends every window
-    it updates to a changelog.  A window stops changing once the watermark
-    passes its end (its state is dropped and later rows are discarded as
-    late).  Per-window totals roll up from the latest (window, driver) rows.
+    deduplicated table; the second counts that table per (window, driver) and
+    appends a window's rows once the watermark has passed its end, after which
+    they never change.  Windows still open when the stream has caught up are
+    counted from the table for the result, but not appended: a later run does
+    that when they close.
     """
     dedup_stream(spark, source_dir, f"{root}/dedup_checkpoint", f"{root}/dedup", glob, max_files)
-    pings = dedup_table_stream(spark, f"{root}/dedup")
-    per_driver = (pings.withWatermark("event_ts", lateness)
-                  .groupBy(F.window("event_ts", slot).alias("w"), "driver_id")
-                  .agg(F.count(F.lit(1)).alias("n_pings"),
-                       F.count("trip_id").alias("n_on_trip"))
-                  .select(F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"),
-                          "driver_id", "n_pings", "n_on_trip"))
-    run_until_caught_up(per_driver.writeStream.outputMode("update")
+
+    def per_driver(pings: DataFrame) -> DataFrame:
+        return (pings.groupBy(F.window("event_ts", slot).alias("w"), "driver_id")
+                .agg(F.count(F.lit(1)).alias("n_pings"), F.count("trip_id").alias("n_on_trip"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        "driver_id", "n_pings", "n_on_trip"))
+
+    closing = per_driver(dedup_table_stream(spark, f"{root}/dedup").withWatermark("event_ts", lateness))
+    run_until_caught_up(closing.writeStream.outputMode("append")
                         .option("checkpointLocation", f"{root}/checkpoint")
                         .foreachBatch(changelog_writer(f"{root}/out")), "zone_activity")
-    latest = latest_by(spark.read.parquet(f"{root}/out"), ["window_start", "driver_id"],
-                       ["batch_id"])
-    return (latest.groupBy("window_start", "window_end")
+    closed = spark.read.parquet(f"{root}/out").drop("batch_id")
+    still_open = per_driver(spark.read.parquet(f"{root}/dedup")).join(
+        closed.select("window_start").distinct(), "window_start", "left_anti")
+    return (closed.unionByName(still_open).groupBy("window_start", "window_end")
             .agg(F.sum("n_pings").alias("n_pings"),
                  F.count(F.lit(1)).alias("n_drivers"),
                  F.sum("n_on_trip").alias("n_on_trip")))

@@ -81,7 +81,12 @@ def test_activity_windows_within_bounds(spark, sf01):
     assert set(got) <= set(upper)
     for k, v in got.items():
         assert all(a <= b for a, b in zip(v, upper[k]))
-    assert len(got) >= 0.99 * len(upper)
+    assert set(got) == set(upper)
+    written = spark.read.parquet(f"{root}/out")
+    times_written = written.groupBy("window_start").agg(F.countDistinct("batch_id").alias("n"), F.max("window_end").alias("e"))
+    newest = written.sparkSession.read.parquet(f"{root}/dedup").agg(F.max("event_ts")).first()[0]
+    assert times_written.filter(F.col("n") > 1).isEmpty()
+    assert times_written.filter(F.col("e") > F.lit(newest)).isEmpty()
 
 
 def test_sliding_speed_matches_sql(spark, sf01):
