@@ -28,8 +28,7 @@ def star_edges(memberships: DataFrame, node: str, key: str) -> DataFrame:
             .distinct())
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
 
     ``edges`` has columns (src, dst); ``nodes`` (column ``node``) adds
@@ -48,7 +47,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
         labels = (extra.join(labels, "u", "left")
                   .select("u", F.coalesce("label", "u").alias("label")))
     labels = _cut(labels)
-    for _ in range(max_rounds):
+    while True:
         neighbour = (both.join(labels.withColumnRenamed("u", "v").withColumnRenamed("label", "lv"),
                                "v")
                      .groupBy("u").agg(F.min("lv").alias("nl")))

@@ -1,9 +1,8 @@
 """Zone flow ranking and idle-driver hotspot clustering.
 
-Both aggregate the large tables with Spark and iterate on a result whose
-size is fixed by a dimension: PageRank runs over the zone graph (at most
-zones x zones weighted edges, size-checked), k-means moves k centers that
-travel with each pass over the points.
+Both iterate to a fixed point: PageRank joins ranks with the edges of the zone
+graph in every round, k-means moves k centers that travel with each pass over
+the points.
 """
 
 from __future__ import annotations
@@ -13,14 +12,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import fits
 from ridelake.plans.silver import current_trips
 from ridelake.plans.trip_reports import completed
 from ridelake.session import checkpointed
 from ridelake.sources.tables import Tables
 
-GRAPH_NODE_LIMIT = 100_000
-GRAPH_EDGE_LIMIT = 5_000_000
+ROUNDS_PER_CHECKPOINT = 5
 
 
 def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -35,40 +32,42 @@ def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("w")))
 
 
-def pagerank_fixed_point(nodes: list, edges: list, damping: float = 0.85,
-                         tol: float = 1e-15, max_iter: int = 100_000) -> np.ndarray:
-    """Power iteration with dangling mass spread uniformly, to the fixed point."""
-    n = len(nodes)
-    index = {z: i for i, z in enumerate(nodes)}
-    src = np.array([index[a] for a, _, _ in edges], dtype=np.int64)
-    dst = np.array([index[b] for _, b, _ in edges], dtype=np.int64)
-    w = np.array([float(x) for _, _, x in edges])
-    out_w = np.bincount(src, weights=w, minlength=n) if len(w) else np.zeros(n)
-    share = w / out_w[src] if len(w) else w
-    dangling = out_w == 0
-    pr = np.full(n, 1.0 / n)
-    for _ in range(max_iter):
-        flow = np.bincount(dst, weights=pr[src] * share, minlength=n) if len(w) else np.zeros(n)
-        nxt = (1 - damping) / n + damping * (flow + pr[dangling].sum() / n)
-        done = np.abs(nxt - pr).sum() < tol
-        pr = nxt
-        if done:
-            break
-    return pr / pr.sum()
+def pagerank(nodes: DataFrame, flows: DataFrame, damping: float = 0.85,
+             precision: float = 1e-11) -> DataFrame:
+    """PageRank of ``nodes`` (column ``node``) over weighted edges ``flows`` (a, b, w).
+
+    Each round is a join of the edges with the ranks and a grouped sum, so the
+    graph stays distributed; ranks are checkpointed every few rounds, until none
+    changes by more than ``precision`` of itself.  Every node gives itself 1 and
+    passes on ``damping`` of its rank along its edges.  Scaling the fixed point to
+    a sum of 1 spreads the rank of nodes without outgoing edges evenly over all.
+    """
+    out = flows.groupBy("a").agg(F.sum("w").alias("out_weight"))
+    shares = checkpointed(flows.join(out, "a").select(
+        F.col("a").alias("node"), "b", (F.col("w") / F.col("out_weight") * damping).alias("share")))
+    own = nodes.select("node", F.lit(1.0).alias("rank"))
+    # With this start the total is right from the first round on, where all nodes have edges.
+    ranks = checkpointed(own.withColumn("rank", F.lit(1 / (1 - damping))))
+    change = float("inf")
+    while change > precision:
+        before = ranks
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            passed = shares.join(ranks, "node").select(
+                F.col("b").alias("node"), (F.col("rank") * F.col("share")).alias("rank"))
+            ranks = own.unionByName(passed).groupBy("node").agg(F.sum("rank").alias("rank"))
+        ranks = checkpointed(ranks)
+        change = ranks.join(before.withColumnRenamed("rank", "old"), "node").agg(F.coalesce(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")), F.lit(0.0))).first()[0]
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def zone_flow_pagerank(spark: SparkSession, base: str) -> DataFrame:
     """PageRank of zones in the weighted trip-flow graph, with in and out weights."""
     t = Tables(spark, base)
     flows = checkpointed(zone_flows(t.trips, t.zones))
-    nodes_df = t.zones.select("zone_id").distinct()
-    if not (fits(nodes_df, GRAPH_NODE_LIMIT) and fits(flows, GRAPH_EDGE_LIMIT)):
-        raise ValueError("zone graph exceeds the size bound of the local fixed-point solve")
-    nodes = sorted(r.zone_id for r in nodes_df.collect())
-    edges = [(r.a, r.b, r.w) for r in flows.collect()]
-    pr = pagerank_fixed_point(nodes, edges)
-    ranks = spark.createDataFrame([(z, float(p)) for z, p in zip(nodes, pr)],
-                                  "zone_id int, pagerank double")
+    ranks = pagerank(t.zones.select(F.col("zone_id").alias("node")).distinct(), flows).select(
+        F.col("node").alias("zone_id"), F.col("rank").alias("pagerank"))
     out_w = flows.groupBy(F.col("a").alias("zone_id")).agg(F.sum("w").alias("out_weight"))
     in_w = flows.groupBy(F.col("b").alias("zone_id")).agg(F.sum("w").alias("in_weight"))
     return (ranks.join(out_w, "zone_id", "left").join(in_w, "zone_id", "left")
@@ -129,8 +128,7 @@ def _round(pts: DataFrame, current: list, previous: list | None) -> list:
             .collect())
 
 
-def kmeans_lloyd(points: DataFrame, centers: list[tuple[float, float]],
-                 max_rounds: int = 10_000) -> tuple[list, list]:
+def kmeans_lloyd(points: DataFrame, centers: list[tuple[float, float]]) -> tuple[list, list]:
     """Lloyd's algorithm until no point changes cluster.
 
     Each round is one Spark job over the points (assign, compare with the
@@ -142,7 +140,7 @@ def kmeans_lloyd(points: DataFrame, centers: list[tuple[float, float]],
     pts = checkpointed(points.select("lat", "lon")).persist()
     prev = None
     current = [tuple(c) for c in centers]
-    for _ in range(max_rounds):
+    while True:
         stats = _round(pts, current, prev)
         if prev is not None and sum(r.ch for r in stats) == 0:
             break

@@ -37,6 +37,20 @@ def test_pagerank_brute_force(spark, sf01):
         assert got[z].in_weight == int(m[:, idx[z]].sum())
 
 
+def test_pagerank_with_ends_and_lone_nodes(spark):
+    """A chain into a node without outgoing edges, beside a node without any edge."""
+    edges = [(1, 2, 3), (1, 3, 1), (2, 3, 5), (4, 1, 2)]
+    rank = np.full(5, 0.2)
+    for _ in range(1000):
+        flow = np.zeros(5)
+        for a, b, w in edges:
+            flow[b - 1] += rank[a - 1] * w / sum(x[2] for x in edges if x[0] == a)
+        rank = 0.03 + 0.85 * (flow + (rank[2] + rank[4]) / 5)
+    got = nw.pagerank(spark.createDataFrame([(i,) for i in range(1, 6)], "node int"),
+                      spark.createDataFrame(edges, "a int, b int, w long")).collect()
+    assert np.allclose([r.rank for r in sorted(got)], rank, atol=1e-12)
+
+
 def test_kmeans_brute_force(spark, sf01):
     pts = np.array(duckdb.sql(f"SELECT lat, lon FROM (SELECT DISTINCT ON (ping_id) * FROM "
                               f"'{sf01}/pings.parquet') WHERE trip_id IS NULL").fetchall())
