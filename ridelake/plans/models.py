@@ -183,6 +183,52 @@ def chargeback_risk_model(spark: SparkSession, base: str) -> DataFrame:
 FEEDBACK_CUTOFF = "2026-03-15 00:00:00"
 
 
+def rider_month(trips: DataFrame, riders: DataFrame, month: str) -> DataFrame:
+    """Riders with a trip before ``month``, what was known of them then, and whether they churned.
+
+    ``label`` is 1 for riders without a trip in the month.  Features look at
+    trips before the month only; riders who aren't in ``riders`` are kept.
+    """
+    start = F.lit(month).cast("timestamp")
+    before = F.col("pickup_ts") < start
+    in_month = ~before & (F.col("pickup_ts") < F.add_months(F.lit(month).cast("date"), 1).cast("timestamp"))
+    days_ago = (F.unix_micros(start) - F.unix_micros("pickup_ts")) / 8.64e10
+    recent = lambda days: F.log1p(F.count(F.when(before & (days_ago <= days), 1)).cast("double"))
+    known = trips.groupBy("rider_id").agg(
+        F.count(F.when(before, 1)).alias("n_before"), F.count(F.when(in_month, 1)).alias("n_in_month"),
+        F.log1p(F.min(F.when(before, days_ago))).alias("last_trip"),
+        F.log1p(F.max(F.when(before, days_ago))).alias("first_trip"),
+        *[recent(days).alias(f"trips_{days}d") for days in (7, 14, 30)],
+        F.log1p(F.avg(F.when(before, F.col("fare_amount")))).alias("mean_fare"))
+    signed_up = (F.unix_micros(start) - F.unix_micros("signup_ts")) / 8.64e10
+    facts = riders.select("rider_id", F.log1p(F.greatest(signed_up, F.lit(0.0))).alias("member_for"),
+                          F.col("home_zone").isNotNull().cast("double").alias("has_home"),
+                          F.col("referred_by").isNotNull().cast("double").alias("referred"))
+    return (known.filter("n_before > 0").withColumn("label", (F.col("n_in_month") == 0).cast("double"))
+            .join(facts, "rider_id", "left").fillna(0.0).select("rider_id", "label", *CHURN_FEATURES))
+
+
+CHURN_FEATURES = ["last_trip", "first_trip", "trips_7d", "trips_14d", "trips_30d", "mean_fare", "member_for",
+                  "has_home", "referred"]
+
+
+def rider_churn_model(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that a rider takes no trip in March 2026, learnt from February."""
+    t = Tables(spark, base)
+    trips = (completed(silver_trips(t.trips, t.zones, ["rider_id", "pickup_ts", "fare_amount"]))
+             .filter("rider_id IS NOT NULL"))
+    trips = checkpointed(trips)
+    train, test = (checkpointed(rider_month(trips, t.riders, month)) for month in ("2026-02-01", "2026-03-01"))
+    params = {"regParam": 0.01, "elasticNetParam": 0.0, "maxIter": 100, "standardization": True}
+    model = Pipeline(stages=[VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features"),
+                             LogisticRegression(labelCol="label", featuresCol="features", **params)]).fit(train)
+    scored = model.transform(test).withColumn("p_churn", vector_to_array("probability")[1])
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="p_churn",
+                                        metricName="areaUnderROC").evaluate(scored)
+    record_model(spark, "rider_churn", model, params, "test_auc", auc)
+    return scored.select("rider_id", "p_churn")
+
+
 def feedback_stars_model(spark: SparkSession, base: str) -> DataFrame:
     """Predict a comment's stars from the words it uses, in any of four languages.
 

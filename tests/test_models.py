@@ -110,3 +110,24 @@ def test_forecast_beats_seasonal_naive(spark, sf01):
         naive += abs(series[(r.zone_id, r.hour_start - dt.timedelta(hours=168))] - y)
         assert r.predicted_trips >= 0
     assert err <= naive, (err, naive)
+
+
+def test_rider_churn_auc(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    churned = dict(duckdb.sql(f"""
+        SELECT rider_id, count(*) FILTER (pickup_ts >= TIMESTAMPTZ '2026-03-01 00:00:00+00'
+                                          AND pickup_ts < TIMESTAMPTZ '2026-04-01 00:00:00+00') = 0
+        FROM ({SILVER.format(d=base)}) WHERE rider_id IS NOT NULL GROUP BY rider_id
+        HAVING min(pickup_ts) < TIMESTAMPTZ '2026-03-01 00:00:00+00'""").fetchall())
+    scores = {r.rider_id: r.p_churn for r in md.rider_churn_model(spark, base).collect()}
+    assert set(scores) == set(churned)
+    assert all(0 <= p <= 1 for p in scores.values())
+    auc = _auc([churned[r] for r in scores], list(scores.values()))
+    assert auc >= 0.65, auc
+
+
+def test_churn_features_ignore_later_trips(spark, sf001):
+    trips = md.completed(md.silver_trips(md.Tables(spark, sf001).trips, md.Tables(spark, sf001).zones))
+    riders = md.Tables(spark, sf001).riders
+    seen = lambda rows: {tuple(r) for r in md.rider_month(rows, riders, "2026-03-01").drop("label").collect()}
+    assert seen(trips) == seen(trips.filter("pickup_ts < '2026-03-01'"))
