@@ -193,23 +193,22 @@ def rider_month(trips: DataFrame, riders: DataFrame, month: str) -> DataFrame:
     before = F.col("pickup_ts") < start
     in_month = ~before & (F.col("pickup_ts") < F.add_months(F.lit(month).cast("date"), 1).cast("timestamp"))
     days_ago = (F.unix_micros(start) - F.unix_micros("pickup_ts")) / 8.64e10
-    recent = lambda days: F.log1p(F.count(F.when(before & (days_ago <= days), 1)).cast("double"))
     known = trips.groupBy("rider_id").agg(
         F.count(F.when(before, 1)).alias("n_before"), F.count(F.when(in_month, 1)).alias("n_in_month"),
-        F.log1p(F.min(F.when(before, days_ago))).alias("last_trip"),
-        F.log1p(F.max(F.when(before, days_ago))).alias("first_trip"),
-        *[recent(days).alias(f"trips_{days}d") for days in (7, 14, 30)],
         F.log1p(F.avg(F.when(before, F.col("fare_amount")))).alias("mean_fare"))
     signed_up = (F.unix_micros(start) - F.unix_micros("signup_ts")) / 8.64e10
     facts = riders.select("rider_id", F.log1p(F.greatest(signed_up, F.lit(0.0))).alias("member_for"),
                           F.col("home_zone").isNotNull().cast("double").alias("has_home"),
                           F.col("referred_by").isNotNull().cast("double").alias("referred"))
+    # Trips per 30 days since records began, which compares months with shorter and longer histories.
+    history = trips.filter(before).agg(F.max(days_ago)).first()[0] or 1.0
+    rate = F.log1p(30.0 * F.col("n_before") / F.lit(history))
     return (known.filter("n_before > 0").withColumn("label", (F.col("n_in_month") == 0).cast("double"))
+            .withColumn("trip_rate", rate)
             .join(facts, "rider_id", "left").fillna(0.0).select("rider_id", "label", *CHURN_FEATURES))
 
 
-CHURN_FEATURES = ["last_trip", "first_trip", "trips_7d", "trips_14d", "trips_30d", "mean_fare", "member_for",
-                  "has_home", "referred"]
+CHURN_FEATURES = ["trip_rate", "mean_fare", "member_for", "has_home", "referred"]
 
 
 def rider_churn_model(spark: SparkSession, base: str) -> DataFrame:

@@ -228,7 +228,7 @@ def zone_median_fare(spark: SparkSession, base: str) -> DataFrame:
     """Exact median and 90th percentile of fare, and median trip minutes, per pickup zone.
 
     Quantiles are exact (linear interpolation at p * (n - 1)) and computed
-    by histogram refinement, so a hot zone is never held in one task.
+    from ranks of distinct values, so a hot zone is never held in one task.
     """
     t = Tables(spark, base)
     columns = ["pickup_zone", "fare_amount", "pickup_ts", "dropoff_ts"]
