@@ -1,4 +1,4 @@
-"""A row bound for small tables, and a join that copes with very frequent keys."""
+"""A join that copes with very frequent keys."""
 
 from __future__ import annotations
 
@@ -11,10 +11,6 @@ from ridelake.session import checkpointed
 FREQUENT = 10_000
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def join_by_key(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Inner join of ``rows`` with a ``table`` that has one row per ``key``.
 

@@ -207,3 +207,14 @@ def test_geohash_on_cell_edges(spark):
     from ridelake.functions.geo import geohash
     got = [r.g for r in df.select(geohash(F.col("lat"), F.col("lon")).alias("g")).collect()]
     assert got == [_geohash(a, b) for a, b in pts]
+
+
+def test_nearest_zone_near_and_far(spark):
+    """Made-up centers and points: a tie, points across the globe and the date line, and one without a place."""
+    centers = [(5, 50.0, 4.0), (3, 50.0, 4.0), (9, 50.3, 4.4), (7, -41.0, 179.9)]
+    zones = spark.createDataFrame(centers, "zone_id int, center_lat double, center_lon double")
+    places = [(1, 50.01, 4.01, 3), (2, 50.29, 4.3, 9), (3, 40.0, -70.0, 3), (4, -41.0, -179.9, 7), (5, None, 4.0, None)]
+    points = spark.createDataFrame([p[:3] for p in places], "id int, lat double, lon double")
+    got = {r.id: r.zone_id for r in pg.with_nearest_zone(points, zones).collect()}
+    assert got == {p[0]: p[3] for p in places}
+    assert {r.zone_id for r in pg.with_nearest_zone(points, zones.limit(0)).collect()} == {None}
