@@ -19,6 +19,7 @@ from ridelake.sources.snapshots import SnapshotTable, date_partition
 from ridelake.sources.tables import Tables
 
 MONEY = "decimal(14,2)"
+PAYOUTS = f"driver_id long, payout_date date, week_earned {MONEY}, corrections {MONEY}, payout {MONEY}"
 
 
 def next_monday(ts: Column) -> Column:
@@ -105,7 +106,8 @@ def weekly_driver_payouts(spark: SparkSession, base: str) -> DataFrame:
     """Pay all weeks of the trip feed into a new payout table; return the table."""
     t = Tables(spark, base)
     payouts = payout_table(spark, run_dir(spark, "driver_payouts"))
-    pay_drivers(payouts, t.trips, t.zones)
+    if pay_drivers(payouts, t.trips, t.zones) is None:
+        return spark.createDataFrame([], PAYOUTS)
     return payouts.read()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridelake.plans.payouts import WEEKLY_DRIVER_PAYOUTS_SQL, pay_drivers, payout_table, weekly_driver_payouts
 from ridelake.session import run_dir
-from ridelake.sources.tables import Tables
+from ridelake.sources.tables import SCHEMAS, Tables
 from tests.conftest import assert_matches_sql, spark_rows
 
 
@@ -38,3 +38,9 @@ def test_record_that_came_too_late_is_settled_next(spark, sf001):
     total = lambda df: {r.driver_id: r.paid for r in df.groupBy("driver_id").agg(F.sum("payout").alias("paid"))
                         .filter("paid <> 0").collect()}
     assert total(payouts.read()) == total(weekly_driver_payouts(spark, sf001))
+
+
+def test_no_trips_pay_nothing(spark, tmp_path):
+    for name in ("trips", "zones"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert weekly_driver_payouts(spark, str(tmp_path)).collect() == []
