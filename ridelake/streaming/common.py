@@ -16,14 +16,16 @@ from ridelake.sources.tables import SCHEMAS
 
 def file_stream(spark: SparkSession, table: str, source_dir: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the landed files of ``table`` in arrival order with its declared schema."""
+    """Stream the landed files of ``table`` in arrival order with its declared schema.
+
+    ``glob`` picks entries of ``source_dir``: files, or folders with all files in them.
+    """
     use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[table])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    # In braces even a plain name is a pattern; as a plain path it could only be a folder.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{glob}}}" if glob else source_dir)
 
 
 def run_until_caught_up(writer, name: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelake.plans import lakehouse, silver, trip_reports
 from ridelake.session import run_dir
-from ridelake.sources.tables import PING_COLUMNS, TRIP_COLUMNS, Tables, read_table
+from ridelake.sources.tables import PING_COLUMNS, TRIP_COLUMNS, Tables, read_table, table_path
 from ridelake.streaming import pings as sp
 from ridelake.streaming import trips as st
 from tests.conftest import assert_matches_sql, spark_rows
@@ -192,3 +192,20 @@ def test_gold_stream_survives_a_stop_in_any_place(spark, odd, monkeypatch, fails
     quarantined = spark.read.parquet(f"{root}/quarantine")
     assert silver.quarantined_trips(Tables(spark, odd).trips, zones).select("trip_id", "updated_at").exceptAll(
         quarantined.select("trip_id", "updated_at")).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def in_folders(spark, sf001):
+    """The landed tables, each a folder of several files instead of one file."""
+    base = run_dir(spark, "in_folders")
+    for table in ("pings", "trips", "payments", "zones"):
+        read_table(spark, sf001, table).repartition(3).write.parquet(table_path(base, table))
+    return base
+
+
+@pytest.mark.parametrize("job", [
+    sp.driver_speed_sliding_stream,
+])
+def test_tables_in_folders_stream_like_single_files(spark, sf001, in_folders, job):
+    expected = spark_rows(job(spark, sf001))
+    assert expected and spark_rows(job(spark, in_folders)) == expected
