@@ -211,6 +211,7 @@ def in_folders(spark, sf001):
     st.trip_payment_stream_join,
     st.trips_gold_stream,
     st.trips_silver_stream,
+    sp.zone_activity_windows_stream,
 ])
 def test_tables_in_folders_stream_like_single_files(spark, sf001, in_folders, job):
     expected = spark_rows(job(spark, sf001))
