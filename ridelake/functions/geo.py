@@ -88,3 +88,13 @@ def unit_vector_cell(lat: Column, lon: Column, cell_km: float,
     z = F.lit(radius_km) * F.sin(phi)
     return F.struct(F.floor(x / cell_km).alias("cx"), F.floor(y / cell_km).alias("cy"),
                     F.floor(z / cell_km).alias("cz"))
+
+
+def meets_surface(cell: Column, cell_km: float, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """Whether the surface of the sphere passes through a cube cell; no point lies in any other."""
+    axes = [cell["cx"], cell["cy"], cell["cz"]]
+    nearest = sum(F.when(c >= 0, c * c).otherwise((c + 1) * (c + 1)) for c in axes)
+    farthest = sum(F.when(c >= 0, (c + 1) * (c + 1)).otherwise(c * c) for c in axes)
+    radius = (radius_km / cell_km) ** 2
+    slack = 1e-9 * radius  # for rounding
+    return (nearest <= radius + slack) & (farthest >= radius - slack)

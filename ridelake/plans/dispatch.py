@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector_cell
+from ridelake.functions.geo import EARTH_RADIUS_KM, haversine_km, meets_surface, unit_vector_cell
 from ridelake.plans.pings import adjacent_cells
 from ridelake.plans.silver import current_trips
 from ridelake.session import checkpointed
@@ -38,7 +38,7 @@ def nearest_free_driver(requests: DataFrame, positions: DataFrame, reach_km: flo
     """Per request (trip_id, trip_status, at, lat, lon): the nearest driver free at that instant, or nulls.
 
     Requests meet the positions of their time slot in their own and the adjacent
-    cubes of edge ``reach_km``.  A driver found within that reach is the nearest
+    cubes of edge ``reach_km``, as far as the earth's surface passes through them.  A driver found within that reach is the nearest
     of all; only requests without one look again, eight times as far.
     """
     timed = checkpointed(positions.withColumn("slot", F.explode(F.sequence(slot(F.col("since")), slot(F.col("until"))))))
@@ -48,7 +48,8 @@ def nearest_free_driver(requests: DataFrame, positions: DataFrame, reach_km: flo
         near = timed.select("driver_id", "ping_id", F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon"), "since",
                             "until", "slot", cell.alias("cell"))
         probes = (left.withColumns({"slot": slot(F.col("at")), "own": cell})
-                  .select("trip_id", "at", "lat", "lon", "slot", F.explode(adjacent_cells("own")).alias("cell")))
+                  .select("trip_id", "at", "lat", "lon", "slot", F.explode(adjacent_cells("own")).alias("cell"))
+                  .filter(meets_surface(F.col("cell"), reach_km)))
         km = haversine_km(F.col("lat"), F.col("lon"), F.col("d_lat"), F.col("d_lon"))
         best = (probes.join(near, ["slot", "cell"]).filter("at BETWEEN since AND until")
                 .groupBy("trip_id").agg(F.min(F.struct(km.alias("km"), "driver_id", "ping_id")).alias("best")))

@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
+from ridelake.functions.geo import meets_surface, unit_vector_cell
 from ridelake.plans.dispatch import DISPATCH_NEAREST_DRIVER_SQL, dispatch_nearest_driver
+from ridelake.plans.pings import adjacent_cells
 from tests.conftest import assert_matches_sql
 
 
@@ -9,3 +12,14 @@ def test_matches_sql(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     got = assert_matches_sql(dispatch_nearest_driver(spark, base), DISPATCH_NEAREST_DRIVER_SQL, base)
     assert any(r[2] is not None for r in got)
+
+
+@pytest.mark.parametrize("km", [2.0, 1024.0, 65536.0])
+def test_only_cells_on_the_surface_are_searched(spark, km):
+    # Made-up points all over the earth, poles and corners of cells included.
+    points = spark.range(0, 181, 4).select((F.col("id") - 90).cast("double").alias("lat")).crossJoin(
+        spark.range(0, 361, 5).select((F.col("id") - 180).cast("double").alias("lon")))
+    cells = points.select(unit_vector_cell(F.col("lat"), F.col("lon"), km).alias("own"))
+    assert cells.filter(~meets_surface(F.col("own"), km)).isEmpty()
+    around = cells.select(F.explode(adjacent_cells("own")).alias("cell")).filter(meets_surface(F.col("cell"), km))
+    assert around.count() < 0.7 * 27 * cells.count()
