@@ -34,43 +34,62 @@ def value_counts(trips: DataFrame, baseline_from: str, baseline_to: str) -> Data
             .groupBy("feature", "week_start", "x", "label").agg(F.count(F.lit(1)).alias("n")))
 
 
+def running_counts(counts: DataFrame, keys: list[str], n: str) -> DataFrame:
+    """Adds ``n``_below, the sum of ``n`` over smaller ``x`` with the same keys.
+
+    Counts are added up within whole units and then over the units, so no task
+    has to order all values of a key.
+    """
+    counts = counts.withColumn("unit", F.floor("x"))
+    earlier = Window.unboundedPreceding, -1
+    over_units = Window.partitionBy(*keys).orderBy("unit").rowsBetween(*earlier)
+    in_unit = Window.partitionBy(*keys, "unit").orderBy("x").rowsBetween(*earlier)
+    none = F.lit(0).cast("long")
+    units = (counts.groupBy(*keys, "unit").agg(F.sum(n).alias("in_unit"))
+             .select(*keys, "unit", F.coalesce(F.sum("in_unit").over(over_units), none).alias("before")))
+    return (counts.withColumn(f"{n}_below", F.coalesce(F.sum(n).over(in_unit), none))
+            .join(units, [*keys, "unit"])
+            .withColumn(f"{n}_below", F.col(f"{n}_below") + F.col("before")).drop("unit", "before"))
+
+
 def drift_from_baseline(counts: DataFrame) -> DataFrame:
     """Per feature and week: trips, the share of missing values, and the distance from the baseline.
 
     The distance is the largest gap between the cumulative shares of numbers, and
     half the summed differences between the shares of labels.  Both need only
-    the counts of distinct values.  Cumulative counts are added up within whole
-    units and then over the units, so no task has to order a whole feature.
+    the counts of distinct values, and the baseline only at the week's own values:
+    between two of them the week's cumulative share stands still, so the gap is
+    largest at one or just below the other, and labels that a week lacks
+    differ by their whole share.
     """
     known = F.col("x").isNotNull() | F.col("label").isNotNull()
     weeks = (counts.filter("week_start IS NOT NULL").groupBy("feature", "week_start")
              .agg(F.sum("n").alias("n_trips"), F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).alias("n_week")))
-    base = counts.filter(F.col("week_start").isNull() & known).drop("week_start")
-    totals = weeks.join(base.groupBy("feature").agg(F.sum("n").alias("n_base")), "feature", "left")
-    none = F.lit(0).cast("long")
-    # The baseline is as long as a few weeks, so beside every week it stays in proportion to the data.
-    sides = (counts.filter(F.col("week_start").isNotNull() & known)
-             .select("feature", "week_start", "x", "label", F.col("n").alias("w"), none.alias("b"))
-             .unionByName(weeks.select("feature", "week_start").join(base, "feature")
-                          .select("feature", "week_start", "x", "label", none.alias("w"), F.col("n").alias("b"))))
-    values = (sides.groupBy("feature", "week_start", "x", "label").agg(F.sum("w").alias("w"), F.sum("b").alias("b"))
-              .withColumn("unit", F.floor("x")))
-    by_unit = Window.partitionBy("feature", "week_start").orderBy("unit").rowsBetween(Window.unboundedPreceding, -1)
-    units = (values.filter("x IS NOT NULL").groupBy("feature", "week_start", "unit")
-             .agg(F.sum("w").alias("uw"), F.sum("b").alias("ub"))
-             .select("feature", "week_start", "unit", F.coalesce(F.sum("uw").over(by_unit), none).alias("w_before"),
-                     F.coalesce(F.sum("ub").over(by_unit), none).alias("b_before")))
-    up_to = (Window.partitionBy("feature", "week_start", "unit").orderBy("x")
-             .rowsBetween(Window.unboundedPreceding, 0))
+    n_base = (counts.filter(F.col("week_start").isNull() & known).groupBy("feature")
+              .agg(F.sum("n").alias("n_base")))
+    totals = weeks.join(n_base, "feature", "left")
     keys = ["feature", "week_start"]
-    gap = F.abs(F.col("w") / F.col("n_week") - F.col("b") / F.col("n_base"))
     both = totals.filter("n_week > 0 AND n_base > 0").select(*keys, "n_week", "n_base")
-    numbers = (values.filter("x IS NOT NULL").withColumns({"w": F.sum("w").over(up_to), "b": F.sum("b").over(up_to)})
-               .join(units, [*keys, "unit"])
-               .withColumns({"w": F.col("w") + F.col("w_before"), "b": F.col("b") + F.col("b_before")})
-               .join(both, keys).groupBy(*keys).agg(F.max(gap).alias("drift")))
-    labels = (values.filter("label IS NOT NULL").join(both, keys)
-              .groupBy(*keys).agg((F.sum(gap) / 2).alias("drift")))
+
+    def sides(value: str) -> tuple[DataFrame, DataFrame]:
+        """Counts ``w`` of each week's values, and ``b`` in the baseline of every value of any week."""
+        rows = counts.filter(F.col(value).isNotNull())
+        in_baseline = F.when(F.col("week_start").isNull(), F.col("n")).otherwise(0)
+        return (rows.filter("week_start IS NOT NULL").select(*keys, value, F.col("n").alias("w")),
+                rows.groupBy("feature", value).agg(F.sum(in_baseline).alias("b")))
+
+    def gap(w, b):
+        return F.abs(w / F.col("n_week") - b / F.col("n_base"))
+
+    week, base = sides("x")
+    w, b, w_below, b_below = map(F.col, ("w", "b", "w_below", "b_below"))
+    numbers = (running_counts(week, keys, "w").join(running_counts(base, ["feature"], "b"), ["feature", "x"])
+               .join(both, keys).groupBy(*keys)
+               .agg(F.max(F.greatest(gap(w_below, b_below), gap(w_below + w, b_below + b))).alias("drift")))
+    week, base = sides("label")
+    lacking = (F.first("n_base") - F.sum("b")) / F.first("n_base")
+    labels = (week.join(base, ["feature", "label"]).join(both, keys)
+              .groupBy(*keys).agg(((F.sum(gap(w, b)) + lacking) / 2).alias("drift")))
     return (totals.join(numbers.unionByName(labels), keys, "left")
             .select("feature", "week_start", "n_trips",
                     ((F.col("n_trips") - F.col("n_week")) / F.col("n_trips")).alias("null_share"), "drift"))

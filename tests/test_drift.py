@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from ridelake.plans.drift import LABELS, NUMBERS, trip_feature_drift
+from ridelake.plans.drift import LABELS, NUMBERS, drift_from_baseline, trip_feature_drift
 from tests.conftest import duck_run
 from tests.test_models import SILVER
 
@@ -31,3 +31,25 @@ def test_matches_plain_comparison(spark, data_root, folder):
     assert got.keys() == want.keys() and got
     for key, figures in want.items():
         assert got[key] == pytest.approx(figures, abs=1e-9), key
+
+
+def _most_rows(node):
+    """The most rows that any step of an executed plan put out."""
+    kind = node.getClass().getSimpleName()
+    inner = ([node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else
+             [node.plan()] if kind.endswith("QueryStageExec") else
+             [node.children().apply(i) for i in range(node.children().size())])
+    rows = node.metrics().get("numOutputRows")
+    return max([rows.get().value() if rows.isDefined() else 0, *map(_most_rows, inner)])
+
+
+def test_weeks_do_not_repeat_the_baseline(spark):
+    weeks, values = 30, 1000
+    counts = spark.createDataFrame(
+        [("fare_amount", None, float(x), None, 1) for x in range(values)]
+        + [("fare_amount", f"week {w}", float(w), None, 1) for w in range(weeks)],
+        "feature string, week_start string, x double, label string, n long")
+    drift = drift_from_baseline(counts)
+    got = {r.week_start: r.drift for r in drift.collect()}
+    assert got == {f"week {w}": pytest.approx(1 - (w + 1) / values) for w in range(weeks)}
+    assert _most_rows(drift._jdf.queryExecution().executedPlan()) <= values + weeks
