@@ -104,10 +104,14 @@ def near_duplicate_pairs(feedback: DataFrame, threshold: float = 0.7,
     shingle with ``bands * rows`` codegen'd linear hash columns, aggregated
     by minimum.  Candidates from shared band buckets are then checked with
     the exact Jaccard of their shingle sets.
+
+    Every table joined here grows with the comments.  Their estimated sizes
+    are those of compressed files, far too low for arrays of shingles, so the
+    joins are told to sort and merge: none is to gather a table in the driver.
     """
     sets = checkpointed(shingle_sets(feedback))
     groups = checkpointed(sets.groupBy("shingles").agg(F.min("feedback_id").alias("set_id")))
-    members = sets.join(groups, "shingles").select("feedback_id", "set_id")
+    members = sets.join(groups.hint("merge"), "shingles").select("feedback_id", "set_id")
     n_hash = bands * rows
     params = _hash_params(n_hash)
     base_hash = F.xxhash64("sh").bitwiseAND(F.lit((1 << 30) - 1))
@@ -123,7 +127,7 @@ def near_duplicate_pairs(feedback: DataFrame, threshold: float = 0.7,
     buckets = sig.select("set_id", F.explode(band_keys).alias("bk")).select(
         "set_id", "bk.band", "bk.key")
     buckets = checkpointed(buckets)
-    cand = (buckets.alias("x").join(buckets.alias("y"), ["band", "key"])
+    cand = (buckets.alias("x").join(buckets.alias("y").hint("merge"), ["band", "key"])
             .filter(F.col("x.set_id") < F.col("y.set_id"))
             .select(F.col("x.set_id").alias("sa"), F.col("y.set_id").alias("sb"))
             .distinct())
@@ -131,14 +135,14 @@ def near_duplicate_pairs(feedback: DataFrame, threshold: float = 0.7,
     sh_b = groups.select(F.col("set_id").alias("sb"), F.col("shingles").alias("b_sh"))
     inter = F.size(F.array_intersect("a_sh", "b_sh"))
     union = F.size("a_sh") + F.size("b_sh") - inter
-    scored = (cand.join(sh_a, "sa").join(sh_b, "sb")
+    scored = (cand.join(sh_a.hint("merge"), "sa").join(sh_b.hint("merge"), "sb")
               .withColumn("similarity", inter / union)
               .filter(F.col("similarity") >= threshold)
               .select("sa", "sb", "similarity"))
     ma = members.select(F.col("feedback_id").alias("p"), F.col("set_id").alias("sa"))
     mb = members.select(F.col("feedback_id").alias("q"), F.col("set_id").alias("sb"))
-    across = scored.join(ma, "sa").join(mb, "sb").select("p", "q", "similarity")
-    within = (ma.join(mb, ma["sa"] == mb["sb"]).filter(F.col("p") < F.col("q"))
+    across = scored.join(ma.hint("merge"), "sa").join(mb.hint("merge"), "sb").select("p", "q", "similarity")
+    within = (ma.join(mb.hint("merge"), ma["sa"] == mb["sb"]).filter(F.col("p") < F.col("q"))
               .select("p", "q", F.lit(1.0).alias("similarity")))
     pairs = across.unionByName(within)
     return pairs.select(F.least("p", "q").alias("feedback_a"),

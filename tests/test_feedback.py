@@ -81,3 +81,10 @@ def test_near_duplicates_bounds(spark, sf01):
         assert k in exact and abs(exact[k] - j) < 1e-9
     strong = [k for k, j in exact.items() if j >= 0.8]
     assert strong and sum(k in got for k in strong) >= 0.9 * len(strong)
+
+
+def test_near_duplicates_gather_no_table_in_the_driver(spark, sf001):
+    pairs = fb.feedback_near_duplicates(spark, sf001)
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
