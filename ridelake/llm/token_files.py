@@ -17,8 +17,10 @@ nowhere and is never read.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -31,13 +33,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridelake.llm.token_counts import groups_by_size
+from ridelake.llm.token_counts import byte_symbols, groups_by_size
 from ridelake.session import run_dir
 from ridelake.sources.tables import table_path
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 128
-REMEMBERED_CHUNKS = 700_000
+REMEMBERED_CHUNKS = 300_000
+# Letters of Latin-1, then punctuation other than apostrophes, which may begin an ending such as 's.
+WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+SAMPLE_WORDS = ["The", "tokens,", "Straße).", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"]
+SYMBOLS = dict(enumerate(byte_symbols()))
 # White space to Python's split() but ordinary characters to the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 INDEX_SCHEMA = "doc_id long, part int, file string, first long, n_tokens long"
@@ -47,13 +53,23 @@ class ChunkEncoder:
     """Encodes texts with the tokenizers library, each distinct chunk once.
 
     The tokenizer drops white space and splits at it, so the ids of a text
-    are those of its space-separated chunks in a row.
+    are those of its space-separated chunks in a row.  Most chunks are a word
+    with perhaps punctuation behind it.  If the tokenizer splits there too,
+    each distinct word goes to the library's model at once, without the
+    normalising and splitting that leave a word in lower case as it is.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.splits_words = not any(map(WORD.fullmatch, (t.content for t in added))) and all(
+            self._encode_word(*WORD.fullmatch(w).groups()) == whole
+            for w, whole in zip(SAMPLE_WORDS, self._encode(SAMPLE_WORDS)))
+        self.pieces.clear()
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), 20_000):
@@ -61,13 +77,31 @@ class ChunkEncoder:
                                                           add_special_tokens=False):
                 yield np.array(found.ids, dtype=self.dtype).tobytes()
 
+    def _encode_word(self, word: str, marks: str) -> bytes:
+        """The ids of a word and of the punctuation behind it."""
+        word = word.lower()
+        ids = self.pieces.get(word)
+        if ids is None:
+            symbols = word if word.isascii() else word.encode().decode("latin-1").translate(SYMBOLS)
+            found = [token.id for token in self.model.tokenize(symbols)]
+            ids = self.pieces[word] = array(self.dtype.char, found).tobytes()
+        if marks and marks not in self.pieces:
+            self.pieces[marks] = next(self._encode([marks]))
+        return ids + self.pieces[marks] if marks else ids
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        if len(self.known) > REMEMBERED_CHUNKS:
-            self.known.clear()
+        for remembered in (self.known, self.pieces):
+            if len(remembered) > REMEMBERED_CHUNKS:
+                remembered.clear()
         chunks = [[t] if any(c in t for c in SEPARATORS) else t.split() for t in texts]
-        new = list(set(chain.from_iterable(chunks)) - self.known.keys())
-        self.known.update(zip(new, self._encode(new)))
+        others = []
+        for chunk in set(chain.from_iterable(chunks)) - self.known.keys():
+            if self.splits_words and (word := WORD.fullmatch(chunk)):
+                self.known[chunk] = self._encode_word(*word.groups())
+            else:
+                others.append(chunk)
+        self.known.update(zip(others, self._encode(others)))
         return [b"".join(map(self.known.__getitem__, c)) for c in chunks]
 
 

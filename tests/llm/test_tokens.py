@@ -9,8 +9,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from ridelake.llm.token_counts import count_document_tokens, merge_table
-from ridelake.llm.token_files import (SequenceReader, chunk_encoder, read_token_files,
-                                      write_token_files)
+from ridelake.llm.token_files import (ChunkEncoder, SequenceReader, chunk_encoder,
+                                      read_token_files, write_token_files)
 
 SCHEMA = "doc_id long, text string, n_tokens string, file string"
 PIECES = ["a", "aa", " ", "  ", "\n", "\t", "'s", "'", "ll", "é", "ß", "😀", "1", "٣", "Σ", "İ",
@@ -66,6 +66,19 @@ def test_chunks_encode_like_whole_texts(odd_texts):
     assert got == ids_of(library, odd_texts)
 
 
+def test_words_apart_from_punctuation_encode_like_whole_texts(monkeypatch):
+    path, library = tokenizer("word_bpe_49k.json")
+    encoder = ChunkEncoder(path)
+    texts = [w + end for w in ("Word", "wORD", "Élan", "straße", "ÿ", "l'été", "Ωmega", "a<|endoftext|>")
+             for end in ("", ",", "...", ")!?", "'s", ",'s", "_", "\u0301", "=\u0338", ",b")]
+    whole = []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda chunks: encode(whole.extend(chunks) or chunks))
+    got = [np.frombuffer(b, encoder.dtype).tolist() for b in encoder.encode(texts)]
+    assert got == ids_of(library, texts)
+    assert not {"Word", "Word,", "wORD...", "Élan)!?", "straße"} & set(whole)
+
+
 def test_files_round_trip_in_document_order(spark, rows, tmp_path):
     path, library = tokenizer("word_bpe_49k.json")
     write_token_files(rows, f"file://{tmp_path}", path, end_id=2, length=8)
