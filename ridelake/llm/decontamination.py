@@ -20,19 +20,17 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.bucket_counts import bucket_of, count_buckets
 from ridelake.llm.word_arrays import cut_batches, word_hashes
-from ridelake.session import checkpointed
 from ridelake.sources.tables import table_path
 
 FEATURE_BITS = 14
 SLICES = 64  # parts in which sums over all tasks are added up
 NO_WORD = 1 << FEATURE_BITS  # fills up the last stride of a text
 LATENT = 128
+TASKS_PER_CORE = 2  # of the fit
 STRIDE = 12  # words; a passage is two strides long and begins at every stride
 PASSAGES_AT_ONCE = 4096
 ITEMS_PER_PASS = 20_000
-# The latent space is fitted on about this many documents; all of them are searched.
-SAMPLED_DOCUMENTS = 5_000
-SAMPLE_PARTS = 4
+FEW = 16  # a feature with more words than this in a block is added up by itself
 LEAST_COSINE = 0.4
 # Share of an item's words in the common subsequence: enough alone, or with the answer.
 LEAST_COMMON, LEAST_WITH_ANSWER = 0.8, 0.6
@@ -94,14 +92,32 @@ def stride_features(texts: pa.Array) -> Iterator[np.ndarray]:
     yield features[fresh].astype(np.uint64) << np.uint64(64 - FEATURE_BITS)
 
 
+def add_to_features(total: np.ndarray, features: np.ndarray, rows: np.ndarray) -> None:
+    """Add the row of each stride to the totals of its features, once for every word."""
+    order = np.argsort(features.ravel(), kind="stable")
+    found = features.ravel()[order]
+    order //= features.shape[1]
+    begin = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+    end = np.r_[begin[1:], len(found)]
+    often = end - begin > FEW
+    for first, last in zip(begin[often].tolist(), end[often].tolist()):
+        total[found[first]] += rows[order[first:last]].sum(axis=0)
+    # The others all at once: the first stride of each, then the second, and so on.
+    begin, end = begin[~often], end[~often]
+    while len(begin):
+        total[found[begin]] += rows[order[begin]]
+        left = begin + 1 < end
+        begin, end = begin[left] + 1, end[left]
+
+
 def latent_space(docs: DataFrame, weights: np.ndarray, rounds: int = 2, seed: int = 3) -> np.ndarray:
     """Maps weighted features into the latent space of the TF-IDF matrix of passages.
 
     Starts from a random matrix and multiplies it by the matrix and its
     transpose; each round is one pass in which every task adds up its rows'
     share.  The singular vectors are divided by their singular values, so that
-    what most passages have in common does not make them alike.  ``docs`` may
-    be a sample: the space only has to tell passages apart.
+    what most passages have in common does not make them alike.  A task's share
+    is as large as the space, so a few tasks for each core read all of ``docs``.
     """
     space = np.random.default_rng(seed).standard_normal((NO_WORD, LATENT)).astype(np.float32)
     sum_schema = "slice int, part binary"
@@ -113,10 +129,7 @@ def latent_space(docs: DataFrame, weights: np.ndarray, rounds: int = 2, seed: in
             cut = Strides(batch.column(1))
             for begin in range(0, len(cut.text), PASSAGES_AT_ONCE):
                 rows = cut.passages(weighted, begin, PASSAGES_AT_ONCE)
-                for column in cut.features[begin:begin + PASSAGES_AT_ONCE].T:
-                    order = np.argsort(column, kind="stable")
-                    found, at = np.unique(column[order], return_index=True)
-                    total[found] += np.add.reduceat(rows[order], at, axis=0)
+                add_to_features(total, cut.features[begin:begin + PASSAGES_AT_ONCE], rows)
         total = total[:NO_WORD] * weights[:, None]
         yield pa.record_batch({"slice": pa.array(range(SLICES), pa.int32()),
                                "part": [s.tobytes() for s in np.split(total, SLICES)]})
@@ -131,6 +144,7 @@ def latent_space(docs: DataFrame, weights: np.ndarray, rounds: int = 2, seed: in
             yield pa.record_batch({"slice": pa.array(total, pa.int32()),
                                    "part": [v.astype(np.float32).tobytes() for v in total.values()]})
 
+    docs = docs.coalesce(TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
     for _ in range(rounds):
         sent = half_precision(space)
         summed = docs.mapInArrow(multiply, sum_schema).repartition("slice").mapInArrow(add, sum_schema)
@@ -187,17 +201,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     blocks of ``ITEMS_PER_PASS`` items, each held against all passages of all
     documents.  ``common`` is the share of the item's words, in order, in the
     document's passage; upper and lower case are alike.  Each pair is returned once per row of ``docs``; items
-    and documents without words match nothing.  The latent space is fitted on a sample of about
-    ``SAMPLED_DOCUMENTS`` documents; word weights are counted over all documents, and all are searched.
+    and documents without words match nothing.  Word weights and the latent space come from all documents.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
     counts = count_buckets(texts, lambda b: stride_features(b.column(1)), FEATURE_BITS)
     weights = np.log1p(counts.sum() / (1.0 + counts)).astype(np.float32)
-    many = max(texts.count() / SAMPLED_DOCUMENTS, 1.0)
-    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int((1 << 30) / many)
-    sample = checkpointed(texts.filter(chosen).repartition(SAMPLE_PARTS))
-    space = half_precision(with_no_word(weights[:, None] * latent_space(sample, weights)))
+    space = half_precision(with_no_word(weights[:, None] * latent_space(texts, weights)))
 
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text"),

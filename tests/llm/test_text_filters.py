@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.llm import decontamination
 from ridelake.llm.decontamination import Item, find_leaks
 from ridelake.llm.fingerprints import fingerprint, likeness, near_duplicates, signature
 from ridelake.llm.mixing import MARGINALS, draw_documents
@@ -87,6 +88,30 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert find_leaks(docs.limit(0), bench).count() == find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_latent_space_is_fitted_on_all_documents(spark, monkeypatch):
+    fitted, fit = [], decontamination.latent_space
+
+    def latent_space(docs, weights):
+        fitted.extend(r.doc_id for r in docs.select("doc_id").collect())
+        return fit(docs.limit(10), weights)
+
+    docs = spark.range(6000).selectExpr("id AS doc_id", "concat('trip ', id) AS text")
+    bench = spark.createDataFrame([(1, "none of these")], "item_id long, text string")
+    monkeypatch.setattr(decontamination, "latent_space", latent_space)
+    find_leaks(docs, bench)
+    assert sorted(fitted) == list(range(6000))
+
+
+def test_rows_are_added_for_every_word():
+    rng = np.random.default_rng(2)
+    features = np.minimum(rng.geometric(0.02, (500, 12)), 300).astype(np.uint16)
+    rows = rng.integers(0, 9, (500, 4)).astype(np.float32)
+    total, expected = np.ones((301, 4), np.float32), np.ones((301, 4), np.float32)
+    decontamination.add_to_features(total, features, rows)
+    np.add.at(expected, features, rows[:, None])
+    assert (total == expected).all()
+
+
 def test_mixture_raises_small_groups(spark):
     rng = random.Random(6)
     rows = [(i, words(rng, 20), rng.choice(["en", "en", "en", "de", None]), "big" if i % 4 else f"s{i % 3}", "x")
