@@ -15,6 +15,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ NO_WORD = 1 << FEATURE_BITS  # fills up the last stride of a text
 LATENT = 128
 TASKS_PER_CORE = 2  # of the fit
 STRIDE = 12  # words; a passage is two strides long and begins at every stride
+STRIDE_BYTES = 2 * STRIDE  # of its stored features
 PASSAGES_AT_ONCE = 4096
 ITEMS_PER_PASS = 20_000
 FEW = 16  # a feature with more words than this in a block is added up by itself
@@ -43,21 +45,21 @@ FEATURE_FLAGS[FEATURES, FEATURES >> 6 & 7] = np.uint64(1) << (FEATURES & 63).ast
 
 
 class Strides:
-    """The words of some texts, cut into strides: the first word, the text and the
-    feature of each of the ``STRIDE`` words of every stride."""
+    """Texts cut into strides: the text and the features of the ``STRIDE`` words of every stride."""
 
-    def __init__(self, texts: pa.Array):
-        self.words, self.bounds = word_hashes(texts)
-        sizes = np.diff(self.bounds)
-        counts = -(-sizes // STRIDE)
-        before = np.cumsum(counts) - counts
-        self.text = np.repeat(np.arange(len(texts)), counts)
-        self.first = self.bounds[:-1][self.text] + (np.arange(len(self.text)) - before[self.text]) * STRIDE
-        features = np.full(len(self.text) * STRIDE, NO_WORD, np.uint16)
-        features[np.arange(len(self.words)) + np.repeat(before * STRIDE - self.bounds[:-1], sizes)] = (
-            bucket_of(self.words, FEATURE_BITS))
+    def __init__(self, counts: np.ndarray, features: np.ndarray):
+        """``counts`` has the number of strides of each text."""
+        self.text = np.repeat(np.arange(len(counts)), counts)
         self.features = features.reshape(-1, STRIDE)
 
+    @classmethod
+    def stored(cls, column: pa.Array) -> Strides:
+        """From binary values with the features of one text each."""
+        column = column.cast(pa.binary())
+        offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:][:len(column) + 1]
+        held = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+        return cls(np.diff(offsets) // STRIDE_BYTES, held.view(np.uint16))
+
     def passages(self, table: np.ndarray, begin: int = 0, count: int | None = None,
                  how: np.ufunc = np.add) -> np.ndarray:
         """The table's rows put together over each of ``count`` passages, from stride ``begin`` on."""
@@ -76,17 +78,45 @@ class Strides:
         return padded[:-3] | padded[1:-2] | padded[2:-1] | padded[3:]
 
 
+class TextStrides(Strides):
+    """Strides with their words: also the hashes of all words, and each stride's first word."""
+
+    def __init__(self, texts: pa.Array):
+        self.words, self.bounds = word_hashes(texts)
+        sizes = np.diff(self.bounds)
+        self.counts = -(-sizes // STRIDE)
+        before = np.cumsum(self.counts) - self.counts
+        features = np.full(self.counts.sum() * STRIDE, NO_WORD, np.uint16)
+        features[np.arange(len(self.words)) + np.repeat(before * STRIDE - self.bounds[:-1], sizes)] = (
+            bucket_of(self.words, FEATURE_BITS))
+        super().__init__(self.counts, features)
+        self.first = self.bounds[:-1][self.text] + (np.arange(len(self.text)) - before[self.text]) * STRIDE
+
+    def to_store(self) -> pa.Array:
+        """The features of each text as one binary value."""
+        offsets = np.r_[0, np.cumsum(self.counts)] * STRIDE_BYTES
+        return pa.Array.from_buffers(pa.binary(), len(self.counts), [
+            None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(self.features)])
+
+
 def combined(table: np.ndarray, features: np.ndarray, how: np.ufunc) -> np.ndarray:
     """The table's rows for the features of each stride, put together by ``how``."""
     result = table[features[:, 0]]
+    more = np.empty_like(result)
     for column in features.T[1:]:
-        how(result, table[column], out=result)
+        how(result, np.take(table, column, axis=0, out=more, mode="clip"), out=result)
     return result
 
 
-def stride_features(texts: pa.Array) -> Iterator[np.ndarray]:
+def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The features of each document's strides in place of its text."""
+    for batch in cut_batches(batches):
+        yield pa.record_batch({"doc_id": batch.column(0), "features": TextStrides(batch.column(1)).to_store()})
+
+
+def stride_features(column: pa.Array) -> Iterator[np.ndarray]:
     """Features as hashes, each once for every stride that has it."""
-    features = np.sort(Strides(texts).features, axis=1)
+    features = np.sort(Strides.stored(column).features, axis=1)
     fresh = features < NO_WORD
     fresh[:, 1:] &= features[:, 1:] != features[:, :-1]
     yield features[fresh].astype(np.uint64) << np.uint64(64 - FEATURE_BITS)
@@ -98,26 +128,31 @@ def add_to_features(total: np.ndarray, features: np.ndarray, rows: np.ndarray) -
     found = features.ravel()[order]
     order //= features.shape[1]
     begin = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
-    end = np.r_[begin[1:], len(found)]
-    often = end - begin > FEW
-    for first, last in zip(begin[often].tolist(), end[often].tolist()):
-        total[found[first]] += rows[order[first:last]].sum(axis=0)
+    size = np.diff(np.r_[begin, len(found)])
+    often = size > FEW
+    for first, count in zip(begin[often].tolist(), size[often].tolist()):
+        total[found[first]] += rows.take(order[first:first + count], axis=0).sum(axis=0)
     # The others all at once: the first stride of each, then the second, and so on.
-    begin, end = begin[~often], end[~often]
-    while len(begin):
-        total[found[begin]] += rows[order[begin]]
-        left = begin + 1 < end
-        begin, end = begin[left] + 1, end[left]
-
-
-def latent_space(docs: DataFrame, weights: np.ndarray, rounds: int = 2, seed: int = 3) -> np.ndarray:
+    # Those with most strides come first, so that the ones still left are always in front.
+    begin, size = begin[~often], size[~often]
+    most_first = np.argsort(-size, kind="stable")
+    begin, size = begin[most_first], size[most_first]
+    sums = rows.take(order[begin], axis=0)
+    more = np.empty_like(sums)
+    for at in range(1, size.max(initial=0)):
+        left = np.count_nonzero(size > at)
+        sums[:left] += np.take(rows, order[begin[:left] + at], axis=0, out=more[:left], mode="clip")
+    total[found[begin]] += sums
+
+
+def latent_space(strides: DataFrame, weights: np.ndarray, rounds: int = 2, seed: int = 3) -> np.ndarray:
     """Maps weighted features into the latent space of the TF-IDF matrix of passages.
 
     Starts from a random matrix and multiplies it by the matrix and its
     transpose; each round is one pass in which every task adds up its rows'
     share.  The singular vectors are divided by their singular values, so that
     what most passages have in common does not make them alike.  A task's share
-    is as large as the space, so a few tasks for each core read all of ``docs``.
+    is as large as the space, so a few tasks for each core read all of ``strides``.
     """
     space = np.random.default_rng(seed).standard_normal((NO_WORD, LATENT)).astype(np.float32)
     sum_schema = "slice int, part binary"
@@ -126,7 +161,7 @@ def latent_space(docs: DataFrame, weights: np.ndarray, rounds: int = 2, seed: in
         weighted = with_no_word(weights[:, None] * sent.astype(np.float32))
         total = np.zeros_like(weighted)
         for batch in cut_batches(batches):
-            cut = Strides(batch.column(1))
+            cut = Strides.stored(batch.column(1))
             for begin in range(0, len(cut.text), PASSAGES_AT_ONCE):
                 rows = cut.passages(weighted, begin, PASSAGES_AT_ONCE)
                 add_to_features(total, cut.features[begin:begin + PASSAGES_AT_ONCE], rows)
@@ -144,10 +179,10 @@ def latent_space(docs: DataFrame, weights: np.ndarray, rounds: int = 2, seed: in
             yield pa.record_batch({"slice": pa.array(total, pa.int32()),
                                    "part": [v.astype(np.float32).tobytes() for v in total.values()]})
 
-    docs = docs.coalesce(TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
+    strides = strides.coalesce(TASKS_PER_CORE * strides.sparkSession.sparkContext.defaultParallelism)
     for _ in range(rounds):
         sent = half_precision(space)
-        summed = docs.mapInArrow(multiply, sum_schema).repartition("slice").mapInArrow(add, sum_schema)
+        summed = strides.mapInArrow(multiply, sum_schema).repartition("slice").mapInArrow(add, sum_schema)
         product = np.zeros((SLICES, NO_WORD // SLICES, LATENT), dtype=np.float32)
         for row in summed.collect():
             product[row["slice"]] = np.frombuffer(row["part"], dtype=np.float32).reshape(-1, LATENT)
@@ -205,9 +240,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
-    counts = count_buckets(texts, lambda b: stride_features(b.column(1)), FEATURE_BITS)
+    # Read three times, so texts are cut into words only once for it.
+    strides = texts.mapInArrow(cut_texts, "doc_id long, features binary").persist(StorageLevel.DISK_ONLY)
+    counts = count_buckets(strides, lambda b: stride_features(b.column(1)), FEATURE_BITS)
     weights = np.log1p(counts.sum() / (1.0 + counts)).astype(np.float32)
-    space = half_precision(with_no_word(weights[:, None] * latent_space(texts, weights)))
+    space = half_precision(with_no_word(weights[:, None] * latent_space(strides, weights)))
+    strides.unpersist()
 
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text"),
@@ -222,7 +260,7 @@ class Wanted:
     """The passages of a block of benchmark items, as they are searched for."""
 
     def __init__(self, block: list, space: np.ndarray):
-        cut = Strides(pa.array([r.text for r in block], pa.string()))
+        cut = TextStrides(pa.array([r.text for r in block], pa.string()))
         said, ends = word_hashes(pa.array([answer_of(r.text, r.answer) for r in block], pa.string()))
         self.items = [Item(r.item_id, cut.words[cut.bounds[i]:cut.bounds[i + 1]].tolist(),
                            set(said[ends[i]:ends[i + 1]].tolist())) for i, r in enumerate(block)]
@@ -242,7 +280,7 @@ class Wanted:
         for begin in range(0, len(self.vectors), PASSAGES_AT_ONCE):
             part = slice(begin, begin + PASSAGES_AT_ONCE)
             cosines = vectors @ self.vectors[part].T
-            at, query = np.nonzero(cosines >= self.least_cosine[part])
+            at, query = np.divmod(np.flatnonzero(cosines >= self.least_cosine[part]), cosines.shape[1])
             missing = np.bitwise_count(self.flags[part][query] & ~flags[at]).sum(axis=1)
             kept = missing <= self.most_missing[part][query]
             at, query = at[kept], query[kept]
@@ -256,7 +294,7 @@ def search_passages(texts: DataFrame, block: list, space: np.ndarray) -> DataFra
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space, wanted = shared.value[0].astype(np.float32), shared.value[1]
         for batch in cut_batches(batches):
-            cut = Strides(batch.column(1))
+            cut = TextStrides(batch.column(1))
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for begin in range(0, len(cut.text), PASSAGES_AT_ONCE):
                 vectors = unit(cut.passages(space, begin, PASSAGES_AT_ONCE))

@@ -97,14 +97,14 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> tuple[np.
 
 
 def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text, which is the last column.
+    """The same rows in batches of about ``SLICE_BYTES`` of text or bytes, which are the last column.
 
     Arrays worked out for the words of a batch then stay small, however long
     its texts are on average.  Rows without text pass through as they come.
     """
     for batch in batches:
         texts = batch.column(batch.num_columns - 1)
-        if not pa.types.is_string(texts.type):
+        if not (pa.types.is_string(texts.type) or pa.types.is_binary(texts.type)):
             yield batch
             continue
         sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)

@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ridelake.llm import decontamination
-from ridelake.llm.decontamination import Item, find_leaks
+from ridelake.llm.decontamination import Item, Strides, TextStrides, find_leaks
 from ridelake.llm.fingerprints import fingerprint, likeness, near_duplicates, signature
 from ridelake.llm.mixing import MARGINALS, draw_documents
 from ridelake.llm.quality import score_documents
@@ -102,6 +103,29 @@ def test_latent_space_is_fitted_on_all_documents(spark, monkeypatch):
     assert sorted(fitted) == list(range(6000))
 
 
+def test_texts_are_cut_into_words_once_for_the_fit(spark, monkeypatch):
+    kept, fit = [], decontamination.latent_space
+
+    def latent_space(docs, weights):
+        kept.append(docs.storageLevel.useDisk)
+        return fit(docs, weights)
+
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "latent_space", latent_space)
+    find_leaks(docs, docs.withColumnRenamed("doc_id", "item_id"))
+    assert kept == [True]
+
+
+def test_stored_strides_read_back():
+    texts = pa.array(["left out", "a b " * 20, None, "", "word", "x " * 12])[1:]
+    cut = TextStrides(texts)
+    stored = pa.concat_arrays([pa.array([b"1234"]), cut.to_store()])[1:]
+    for got in (Strides.stored(cut.to_store()), Strides.stored(stored)):
+        assert got.text.tolist() == cut.text.tolist() == [0, 0, 0, 0, 3, 4]
+        assert (got.features == cut.features).all()
+    assert len(Strides.stored(stored[:0]).text) == 0
+
+
 def test_rows_are_added_for_every_word():
     rng = np.random.default_rng(2)
     features = np.minimum(rng.geometric(0.02, (500, 12)), 300).astype(np.uint16)
