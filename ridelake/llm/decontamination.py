@@ -137,12 +137,12 @@ def add_to_features(total: np.ndarray, features: np.ndarray, rows: np.ndarray) -
     begin, size = begin[~often], size[~often]
     most_first = np.argsort(-size, kind="stable")
     begin, size = begin[most_first], size[most_first]
-    sums = rows.take(order[begin], axis=0)
+    sums = total[found[begin]]
     more = np.empty_like(sums)
-    for at in range(1, size.max(initial=0)):
+    for at in range(size.max(initial=0)):
         left = np.count_nonzero(size > at)
         sums[:left] += np.take(rows, order[begin[:left] + at], axis=0, out=more[:left], mode="clip")
-    total[found[begin]] += sums
+    total[found[begin]] = sums
 
 
 def latent_space(strides: DataFrame, weights: np.ndarray, rounds: int = 2, seed: int = 3) -> np.ndarray:

@@ -48,7 +48,7 @@ def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
 def _hash_block(data: np.ndarray, breaks: np.ndarray,
                 separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First bytes and hashes of the words in ``data``; a word also ends at each break."""
-    visible = ~separators[data]
+    visible = np.frombuffer(data.tobytes().translate((~separators).tobytes()), dtype=bool)
     joined = visible[1:] & visible[:-1]
     joined[breaks[(breaks > 0) & (breaks < len(data))] - 1] = False
     first = np.flatnonzero(visible & np.r_[True, ~joined])
@@ -80,9 +80,10 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> tuple[np.
         stop = min(begin + BLOCK_BYTES, end)
         reach = BLOCK_BYTES
         while stop < end:
-            spaces = np.flatnonzero(separators[data[begin:stop]])
-            bounds = offsets[np.searchsorted(offsets, stop, side="right") - 1]
-            cut = max(int(bounds), begin + int(spaces[-1]) + 1 if len(spaces) else 0)
+            cut = int(offsets[np.searchsorted(offsets, stop, side="right") - 1])
+            if cut <= begin:  # one text fills the block
+                spaces = np.flatnonzero(separators[data[begin:stop]])
+                cut = begin + int(spaces[-1]) + 1 if len(spaces) else 0
             if cut > begin:
                 stop = cut
                 break
@@ -97,10 +98,11 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> tuple[np.
 
 
 def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text or bytes, which are the last column.
+    """The same rows in batches of about ``SLICE_BYTES`` of text, which is the last column.
 
     Arrays worked out for the words of a batch then stay small, however long
     its texts are on average.  Rows without text pass through as they come.
+    Binary values hold more words for their size; a batch has a quarter as much of them.
     """
     for batch in batches:
         texts = batch.column(batch.num_columns - 1)
@@ -108,7 +110,8 @@ def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch
             continue
         sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        most = SLICE_BYTES if pa.types.is_string(texts.type) else SLICE_BYTES // 4
+        part = np.cumsum(sizes, dtype=np.int64) // most
         bounds = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(part)]
         for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             yield batch.slice(begin, end - begin)
