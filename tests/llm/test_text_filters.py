@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.llm import decontamination
+from ridelake.llm import decontamination, word_arrays
 from ridelake.llm.decontamination import Item, Strides, TextStrides, find_leaks
 from ridelake.llm.fingerprints import fingerprint, likeness, near_duplicates, signature
 from ridelake.llm.mixing import MARGINALS, draw_documents
@@ -103,6 +103,16 @@ def test_latent_space_is_fitted_on_all_documents(spark, monkeypatch):
     assert sorted(fitted) == list(range(6000))
 
 
+def test_word_hashes_do_not_depend_on_blocks(monkeypatch):
+    rng = random.Random(8)
+    texts = pa.array(["x" * 150, words(rng, 90), None, "", "a b", words(rng, 9), "end"])
+    hashes, bounds = word_arrays.word_hashes(texts)
+    assert np.diff(bounds).tolist() == [len((t or "").split()) for t in texts.to_pylist()]
+    monkeypatch.setattr(word_arrays, "BLOCK_BYTES", 64)
+    again, same_bounds = word_arrays.word_hashes(texts)
+    assert (again == hashes).all() and (same_bounds == bounds).all()
+
+
 def test_texts_are_cut_into_words_once_for_the_fit(spark, monkeypatch):
     kept, fit = [], decontamination.latent_space
 
